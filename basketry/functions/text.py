@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 import unicodedata
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+# The vectorised helpers below run in Python workers; shipping this module's
+# code with them means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +45,7 @@ def basket_tokens(line: Column | str) -> Column:
     stripped = F.regexp_replace(body, r",+\z", "")
     return (
         F.when(body == "", F.array(F.lit("")))
-        .when(stripped == "", EMPTY_STRINGS)
+        .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))
     )
 

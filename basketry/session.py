@@ -41,13 +41,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint directory for job output."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise ValueError(
-            "no output path given and spark.checkpoint.dir is unset; "
-            "pass an output path or configure a shared checkpoint directory"
-        )
+    """A fresh folder for job output when the caller names none.
+
+    It lies under the shared checkpoint directory, or else under the
+    session's warehouse directory, the two locations a cluster session names
+    for shared storage.
+    """
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/basketry/{name}-{uuid.uuid4().hex[:12]}"
 
 

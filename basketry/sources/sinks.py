@@ -8,7 +8,7 @@ existing output is never replaced unless the caller asks for 'overwrite'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import java_double_text
@@ -18,13 +18,14 @@ from basketry.session import check_output
 UNSAFE_LABEL = r"[,\t\r\n]"
 
 
+def counted_set_text(items: str = "items", count: str = "support") -> Column:
+    """``ids<TAB>count``: the ids in array order joined by commas, a tab, the count."""
+    return F.concat(F.array_join(F.col(items).cast("array<string>"), ","), F.lit("\t"), F.col(count).cast("string"))
+
+
 def counted_set_lines(df: DataFrame, items: str = "items", count: str = "support") -> DataFrame:
-    """``ids<TAB>count`` text per row, ids in array order joined by commas."""
-    return df.select(
-        F.concat(F.array_join(F.col(items).cast("array<string>"), ","), F.lit("\t"), F.col(count).cast("string")).alias(
-            "value"
-        )
-    )
+    """One ``ids<TAB>count`` text line per row, in column ``value``."""
+    return df.select(counted_set_text(items, count).alias("value"))
 
 
 def write_counted_sets(df: DataFrame, path: str, items: str = "items", count: str = "support", mode: str = "error",
