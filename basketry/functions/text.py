@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The vectorised helpers below run in Python workers; shipping this module's
 # code with them means executors need no installed copy of the package.
@@ -59,7 +60,7 @@ def fold_label(label: str) -> str:
     return _SPACES.sub(" ", text.strip())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_labels(labels: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_label`; nulls stay null."""
     return labels.map(lambda v: None if v is None else fold_label(v))
@@ -95,7 +96,7 @@ def java_text(value: float) -> str:
     return f"{prefix}{digits[0]}.{digits[1:] or '0'}E{scientific}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def java_double_text(values: pd.Series) -> pd.Series:
     """Vectorised :func:`java_text`; nulls stay null."""
     return values.map(lambda v: None if pd.isna(v) else java_text(float(v)))

@@ -154,7 +154,7 @@ def frequent_itemsets(
     remaining sizes are counted in one pass instead of one pass each: by
     anti-monotonicity a frequent set of size > k only holds items of L_k, so
     the counts are exact.  This is skipped when ``on_level`` needs the
-    weighted baskets of every level, and with repeats kept.
+    weighted baskets of every level, with repeats kept and in candidate mode.
     """
     group_cols = list(group_cols)
     if duplicates not in ("drop", "keep"):
@@ -191,7 +191,8 @@ def frequent_itemsets(
             )
         )
         finish = None
-        if duplicates == "drop" and on_level is None and size < max_length:
+        plain = duplicates == "drop" and not use_candidates and not hash_buckets
+        if plain and on_level is None and size < max_length:
             budget = finish_budget if finish_budget is not None else (
                 FINISH_ROWS_PER_CORE * current.sparkSession.sparkContext.defaultParallelism
             )
