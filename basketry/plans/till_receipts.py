@@ -17,7 +17,13 @@ from basketry.operators.rules import RULE_COLUMNS, association_rules
 from basketry.session import materialize, work_path
 from basketry.sources.sinks import write_table
 from basketry.sources.tables import read_table
-from basketry.sources.till import LINE_COLUMNS, baskets_from_till_rows, clean_till_lines, is_sale
+from basketry.sources.till import (
+    LINE_COLUMNS,
+    baskets_from_till_rows,
+    clean_till_lines,
+    is_sale,
+    merge_load_batches,
+)
 
 MAX_LENGTH = 15
 MIN_CONFIDENCE = 0.5
@@ -50,6 +56,12 @@ def clean_lines(spark: SparkSession, tables_dir: str, out: str | None = None, mo
     return write_table(cleaned, out, mode, sort_by=["txn_id", "line_no"])
 
 
+def merged_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The till feed upserted into a line table in daily load batches, resumable after a stop."""
+    target = target or work_path(spark, "merged-lines")
+    return merge_load_batches(till_rows(spark, tables_dir), target)
+
+
 def receipt_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One basket of distinct sale product codes per receipt."""
     return baskets_from_till_rows(till_rows(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import utc_date
+from basketry.session import path_exists
 
 LINE_KEY = ["txn_id", "line_no"]
 LINE_COLUMNS = [
@@ -73,3 +74,63 @@ def baskets_from_till_rows(rows: DataFrame) -> DataFrame:
 def receipt_count(rows: DataFrame) -> DataFrame:
     """N for till mining: distinct receipts, with or without sale lines."""
     return rows.select("txn_id").distinct().agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def _committed(spark, target: str) -> tuple[int, set]:
+    """The last commit number under ``target`` and every load date it covers."""
+    log = f"{target.rstrip('/')}/_commits"
+    if not path_exists(spark, log):
+        return -1, set()
+    rows = spark.read.parquet(log).select("commit", "load_date").collect()
+    if not rows:
+        return -1, set()
+    return max(r["commit"] for r in rows), {r["load_date"] for r in rows}
+
+
+def merge_load_batches(
+    feed: DataFrame, target: str, days_per_commit: int = 31, stop_after: int | None = None
+) -> DataFrame:
+    """Upsert the feed into a line table keyed by (txn_id, line_no), in load-date batches.
+
+    Batches are the UTC dates of loaded_at, oldest first; a key's row is
+    replaced only by a row with a greater loaded_at.  Several consecutive
+    dates are merged per commit, which gives the same table because the merge
+    keeps a maximum.  Each commit writes a new version ``target/v=<n>`` and
+    then records its dates in ``target/_commits``; a restart reads the log,
+    skips the dates already merged and continues from the last version, so no
+    batch is applied twice.  ``stop_after`` ends the run after that many
+    commits.  Returns the final table with ``batches``, the number of load
+    dates that carried each key.
+    """
+    spark = feed.sparkSession
+    payload = [c for c in LINE_COLUMNS if c not in LINE_KEY]
+    dated = feed.withColumn("_load_date", utc_date("loaded_at"))
+    last, done = _committed(spark, target)
+    all_dates = sorted(r[0] for r in dated.select("_load_date").distinct().collect())
+    pending = [d for d in all_dates if d not in done]
+    chunks = [pending[i:i + days_per_commit] for i in range(0, len(pending), days_per_commit)]
+    for step, chunk in enumerate(chunks):
+        if stop_after is not None and step >= stop_after:
+            break
+        version = last + 1
+        batch = dated.where(F.col("_load_date").isin(chunk)).groupBy(*LINE_KEY).agg(
+            F.max(F.struct(*payload)).alias("_row"), F.countDistinct("_load_date").alias("batches")
+        )
+        if last >= 0:
+            current = spark.read.parquet(f"{target}/v={last}").select(
+                *LINE_KEY, F.struct(*payload).alias("_row"), "batches"
+            )
+            batch = current.unionByName(batch).groupBy(*LINE_KEY).agg(
+                F.max("_row").alias("_row"), F.sum("batches").alias("batches")
+            )
+        merged = batch.select(*LINE_KEY, *[F.col(f"_row.{c}").alias(c) for c in payload],
+                              F.col("batches").cast("int").alias("batches"))
+        merged.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY).write.mode("overwrite").parquet(
+            f"{target}/v={version}"
+        )
+        record = spark.createDataFrame([(version, d) for d in chunk], "commit int, load_date date")
+        record.write.mode("append").parquet(f"{target}/_commits")
+        last = version
+    if last < 0:
+        return feed.limit(0).select(*LINE_COLUMNS, F.lit(0).alias("batches"))
+    return spark.read.parquet(f"{target}/v={last}").select(*LINE_COLUMNS, "batches")
