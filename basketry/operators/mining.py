@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import canonical_baskets, collapse_baskets, drop_short_baskets, trim_baskets
 from basketry.operators.candidates import candidate_join, candidate_prune, pair_bucket, prefix_tables
 from basketry.operators.counting import item_support, k_subsets, surviving_items
-from basketry.session import materialize
+from basketry.session import materialize, persist_counted
 
 THRESHOLD = "_threshold"
 
@@ -176,8 +176,8 @@ def frequent_itemsets(
 
     singles = item_support(current, "items", "weight", group_cols, carry=[THRESHOLD])
     first = singles.select(*group_cols, F.array("item").alias("items"), "support", THRESHOLD)
-    level_sets = materialize(_keep_frequent(first, group_cols))
-    levels = [Level(1, level_sets, current, level_sets.isEmpty())]
+    level_sets, found = persist_counted(_keep_frequent(first, group_cols))
+    levels = [Level(1, level_sets, current, found == 0)]
     if on_level:
         on_level(levels[0])
 
@@ -222,10 +222,12 @@ def frequent_itemsets(
                     candidate_prune(candidate_join(previous, "items", group_cols), previous, "items", group_cols)
                 )
                 prefixes = prefix_tables(candidates, size, "items", group_cols)
-        level_sets = materialize(
+        # Each level reads only the checkpointed baskets and earlier levels, so
+        # its lineage is short and caching it is enough.
+        level_sets, found = persist_counted(
             _count_level(current, size, group_cols, prefixes, candidates, hash_buckets)
         )
-        level = Level(size, level_sets, current, level_sets.isEmpty())
+        level = Level(size, level_sets, current, found == 0)
         levels.append(level)
         if on_level:
             on_level(level)
