@@ -2,8 +2,8 @@
 
 Mining is iterative, so each level is materialised before the next one reads
 it.  When the cluster names a checkpoint directory (``spark.checkpoint.dir``),
-levels are written there as Parquet tables and read back, which cuts the
-lineage and survives the loss of executors.  Without one they are persisted to
+levels are written there with a reliable checkpoint, which cuts the lineage
+and survives the loss of executors.  Without one they are persisted to
 memory and disk, which keeps the lineage so that lost blocks are recomputed.
 """
 
@@ -30,31 +30,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame reading the stored result.
 
-    With a checkpoint directory the rows are written there as a Parquet table
-    in one job and read back, which cuts the lineage like a reliable
-    checkpoint; without one they are cached, memory first.
+    With a checkpoint directory this is a reliable checkpoint, which cuts the
+    lineage; without one the rows are cached, memory first.
     """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root:
-        path = f"{root.rstrip('/')}/basketry-tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # Writing a reliable checkpoint runs a second job over the plan; the
+        # cache makes that job read the rows instead of computing them again.
+        saved = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return saved
     stored.count()
     return stored
 
 
-def persist_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cache ``df`` (memory, then disk) and count it in the same job.
-
-    For results whose lineage is already short, for instance one aggregation
-    over a checkpointed input: a lost block is recomputed from there.
-    """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return stored, stored.count()
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for job output when the caller names none.
 
