@@ -31,13 +31,18 @@ LINE_COLUMNS = [
 ]
 
 
+def _latest_first() -> list[str]:
+    """Line columns with loaded_at first, so the maximum row is the latest load."""
+    return ["loaded_at"] + [c for c in LINE_COLUMNS if c not in LINE_KEY and c != "loaded_at"]
+
+
 def clean_till_lines(rows: DataFrame) -> DataFrame:
     """One row per (txn_id, line_no): the copy with the greatest loaded_at, and ``loads``.
 
-    Ties on loaded_at are broken by the other columns, so the choice is
-    deterministic.  Nulls are kept as they are and text is not changed.
+    Ties on loaded_at are broken by the other columns in table order, so the
+    choice is deterministic.  Nulls are kept as they are and text is not changed.
     """
-    payload = [c for c in LINE_COLUMNS if c not in LINE_KEY]
+    payload = _latest_first()
     latest = F.max(F.struct(*payload)).alias("_latest")
     grouped = rows.groupBy(*LINE_KEY).agg(latest, F.count(F.lit(1)).cast("long").alias("loads"))
     return grouped.select(*LINE_KEY, *[F.col(f"_latest.{c}").alias(c) for c in payload], "loads").select(
@@ -103,7 +108,7 @@ def merge_load_batches(
     dates that carried each key.
     """
     spark = feed.sparkSession
-    payload = [c for c in LINE_COLUMNS if c not in LINE_KEY]
+    payload = _latest_first()
     dated = feed.withColumn("_load_date", utc_date("loaded_at"))
     last, done = _committed(spark, target)
     all_dates = sorted(r[0] for r in dated.select("_load_date").distinct().collect())

@@ -9,6 +9,7 @@ import pytest
 
 from basketry.plans import basket_files as jobs
 from basketry.plans import basket_files_sql as sql
+from basketry.plans import saved_runs, saved_runs_sql, till_receipts, till_receipts_sql
 
 CASES = [
     (jobs.parse_lines, sql.PARSED_LINES_SQL),
@@ -30,6 +31,18 @@ CASES = [
     (jobs.itemsets_candidate_mode, sql.FREQUENT_LABEL_SETS_SQL),
     (jobs.rules_of_lines, sql.RULES_SQL),
     (jobs.rule_profile, sql.RULE_SIZE_PROFILE_SQL),
+    (saved_runs.load_levels, saved_runs_sql.LOAD_SAVED_LEVELS_SQL),
+    (saved_runs.quarantine, saved_runs_sql.QUARANTINE_SQL),
+    (saved_runs.joined_candidates, saved_runs_sql.CANDIDATE_JOIN_SQL),
+    (saved_runs.pruned_candidates, saved_runs_sql.CANDIDATE_PRUNE_SQL),
+    (saved_runs.counted_candidates, saved_runs_sql.COUNT_CANDIDATES_SQL),
+    (saved_runs.saved_rule_candidates, saved_runs_sql.RULE_CANDIDATES_SQL),
+    (saved_runs.scored_rule_candidates, saved_runs_sql.RULE_CONFIDENCE_ALL_SQL),
+    (saved_runs.rules_from_itemsets, saved_runs_sql.RULES_FROM_SAVED_ITEMSETS_SQL),
+    (saved_runs.key_order, saved_runs_sql.KEY_ORDER_SQL),
+    (till_receipts.receipt_baskets, till_receipts_sql.RECEIPT_BASKETS_SQL),
+    (till_receipts.label_variants, till_receipts_sql.LABEL_VARIANTS_SQL),
+    (till_receipts.unknown_skus, till_receipts_sql.UNKNOWN_SKUS_SQL),
 ]
 
 

@@ -60,6 +60,18 @@ def test_till_lines_deduplicate_and_form_baskets(spark):
     assert baskets == {1: (["111"], 1, dt.date(2025, 3, 1)), 2: ([], 0, dt.date(2025, 3, 1))}
 
 
+def test_latest_load_wins_over_larger_values(spark):
+    t0 = dt.datetime(2025, 3, 1, 10, 0)
+    schema = ("txn_id long, line_no int, store_id int, card_id long, sku string, label string, qty int, "
+              "unit_price_cents int, status string, sold_at timestamp, loaded_at timestamp")
+    rows = [
+        (1, 1, 9, 5, "999", "Zed", 9, 900, "void", t0, t0),
+        (1, 1, 1, None, "111", "Ant", 1, 100, "sale", t0, t0 + dt.timedelta(hours=1)),
+    ]
+    clean = clean_till_lines(spark.createDataFrame(rows, schema)).first()
+    assert (clean["sku"], clean["store_id"], clean["status"], clean["loads"]) == ("111", 1, "sale", 2)
+
+
 def test_number_rows_is_dense_per_group(spark):
     frame = spark.createDataFrame([(g, f"{v:03d}") for g in "ab" for v in range(50)], "g string, v string")
     numbered = number_rows(frame.repartition(5), ["v"], partition_by=["g"], name="pos")
