@@ -77,9 +77,10 @@ def basket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_n.unionByName(receipt_n)
 
 
-def _mined_receipts(rows: DataFrame, fraction: float, max_length: int = MAX_LENGTH):
-    baskets = baskets_from_till_rows(rows)
-    n = receipts(rows)
+def _mined_receipts(rows: DataFrame, fraction: float, max_length: int = MAX_LENGTH, baskets: DataFrame | None = None):
+    # One basket row per receipt, empty ones included, so N is their count.
+    baskets = baskets if baskets is not None else materialize(baskets_from_till_rows(rows))
+    n = baskets.count()
     threshold = relative_threshold(n, fraction)
     result = frequent_itemsets(baskets.select("items"), threshold, max_length)
     return materialize(result.itemsets.select("items", F.col("size").cast("int").alias("size"), "support")), n
@@ -94,8 +95,10 @@ def receipt_itemsets(
     return write_table(itemsets, out, mode, sort_by=["size", "items"])
 
 
-def _receipt_rules(rows: DataFrame, fraction: float, min_confidence: float) -> DataFrame:
-    itemsets, n = _mined_receipts(rows, fraction)
+def _receipt_rules(
+    rows: DataFrame, fraction: float, min_confidence: float, baskets: DataFrame | None = None
+) -> DataFrame:
+    itemsets, n = _mined_receipts(rows, fraction, baskets=baskets)
     return association_rules(itemsets, n=n, min_confidence=min_confidence).select(*RULE_COLUMNS)
 
 
@@ -191,15 +194,15 @@ def rule_recommendations(spark: SparkSession, tables_dir: str, fraction: float =
     broadcast by the optimiser.
     """
     rows = till_rows(spark, tables_dir)
+    baskets = materialize(baskets_from_till_rows(rows).select("txn_id", "items"))
     rules = materialize(
-        _receipt_rules(rows, fraction, MIN_CONFIDENCE)
+        _receipt_rules(rows, fraction, MIN_CONFIDENCE, baskets)
         .where(F.size("antecedent") > 0)
         .withColumn("rule_id", F.monotonically_increasing_id())
     )
     parts = rules.select(
         "rule_id", F.size("antecedent").alias("need"), "consequent", "confidence", F.explode("antecedent").alias("item")
     )
-    baskets = baskets_from_till_rows(rows).select("txn_id", "items")
     held = baskets.select("txn_id", "items", F.explode("items").alias("item"))
     matched = held.join(parts, "item").where(~F.array_contains("items", F.col("consequent")))
     fired = matched.groupBy("txn_id", "rule_id", "need", "consequent", "confidence").agg(
