@@ -44,3 +44,23 @@ SELECT sku, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE statu
        CAST(count(DISTINCT txn_id) AS BIGINT) AS receipts, CAST(count(DISTINCT store_id) AS BIGINT) AS stores
 FROM clean WHERE sku IS NOT NULL AND sku NOT IN (SELECT sku FROM product_catalog) GROUP BY sku
 """
+
+# Frequent product pairs per sale month, each month against its own receipt count.
+MONTHLY_PAIRS_SQL = """
+WITH baskets AS (
+  SELECT txn_id, date_trunc('month', CAST(timezone('UTC', min(sold_at)) AS DATE)) AS month,
+         list_distinct(list(sku) FILTER (WHERE status = 'sale' AND sku IS NOT NULL)) AS items
+  FROM till_rows GROUP BY txn_id
+),
+months AS (
+  SELECT month, count(*) AS baskets, CAST(ceil(CAST(count(*) AS DOUBLE) * 0.002) AS BIGINT) AS threshold
+  FROM baskets GROUP BY month
+),
+items AS (SELECT txn_id, month, unnest(items) AS sku FROM baskets),
+pairs AS (
+  SELECT a.month, [a.sku, b.sku] AS items, count(*) AS support
+  FROM items a JOIN items b ON a.txn_id = b.txn_id AND a.sku < b.sku GROUP BY 1, 2
+)
+SELECT CAST(p.month AS DATE) AS month, p.items, CAST(p.support AS BIGINT) AS support, CAST(m.baskets AS BIGINT) AS baskets
+FROM pairs p JOIN months m USING (month) WHERE p.support >= m.threshold
+"""

@@ -156,6 +156,19 @@ def test_missing_antecedent_gives_no_rule(spark):
     assert association_rules(itemsets, None, None).count() == 0
 
 
+def test_groups_are_mined_apart(spark):
+    baskets = [("x", [1, 2, 3]), ("x", [1, 2]), ("x", [2, 3]), ("y", [1, 2]), ("y", [1, 2, 3]), ("y", [3])]
+    frame = spark.createDataFrame(baskets, "g string, items array<int>")
+    thresholds = spark.createDataFrame([("x", 2), ("y", 1)], "g string, threshold long")
+    found = frequent_itemsets(frame, thresholds, group_cols=["g"]).itemsets
+    got = {(r["g"], tuple(r["items"])): r["support"] for r in found.collect()}
+    expected = {}
+    for group, bound in (("x", 2), ("y", 1)):
+        for items, support in brute_force([b for g, b in baskets if g == group], bound).items():
+            expected[(group, items)] = support
+    assert got == expected
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(st.lists(st.integers(min_value=1, max_value=9), min_size=0, max_size=7), min_size=1, max_size=30),

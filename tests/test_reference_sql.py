@@ -43,6 +43,7 @@ CASES = [
     (till_receipts.receipt_baskets, till_receipts_sql.RECEIPT_BASKETS_SQL),
     (till_receipts.label_variants, till_receipts_sql.LABEL_VARIANTS_SQL),
     (till_receipts.unknown_skus, till_receipts_sql.UNKNOWN_SKUS_SQL),
+    (till_receipts.monthly_frequent_pairs, till_receipts_sql.MONTHLY_PAIRS_SQL),
 ]
 
 
