@@ -132,8 +132,9 @@ def frequent_bucket_pairs(
 ) -> DataFrame:
     """Second pass of the pair-hash filter: count only pairs in frequent buckets.
 
-    The frequent-bucket table has at most ``buckets`` rows per group, so it is
-    broadcast to the pair counting.  Returns (group, items, bucket, support)
+    Without groups the frequent-bucket table has at most ``buckets`` rows and
+    is broadcast to the pair counting; with groups the optimiser decides from
+    its measured size.  Returns (group, items, bucket, support)
     for the pairs reaching ``min_count``.
     """
     group_cols = list(group_cols)
@@ -142,8 +143,8 @@ def frequent_bucket_pairs(
     w = F.col(weight) if weight else F.lit(1)
     pairs = k_subsets(baskets.withColumn("_w", w), 2, items=items, keep=[*group_cols, "_w"])
     placed = pairs.withColumn("bucket", pair_bucket("items", buckets))
-    kept = placed.join(F.broadcast(hot), [*group_cols, "bucket"], "left_semi") if not group_cols else placed.join(
-        hot, [*group_cols, "bucket"], "left_semi"
-    )
+    # Without groups the table has at most ``buckets`` rows, a proven bound.
+    lookup = hot if group_cols else F.broadcast(hot)
+    kept = placed.join(lookup, [*group_cols, "bucket"], "left_semi")
     summed = kept.groupBy(*group_cols, "items", "bucket").agg(F.sum("_w").cast("long").alias("support"))
     return summed.where(F.col("support") >= min_count)

@@ -68,14 +68,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the subfolders of ``path``; empty when it does not exist."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
 def check_output(spark: SparkSession, path: str, mode: str) -> None:
     """Refuse to write over an existing output unless ``mode`` is 'overwrite'."""
     if mode not in ("error", "errorifexists", "overwrite"):

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.text import basket_body, basket_tokens, strip_line_end
+from basketry.functions.text import basket_body, basket_tokens
 
 
 def parse_basket_lines(
@@ -82,5 +82,3 @@ def basket_line_audit(lines: DataFrame) -> DataFrame:
         F.max("line_no").cast("long").alias("max_line_no"),
     )
 
-
-__all__ = ["basket_line_audit", "parse_basket_lines", "read_basket_text", "strip_line_end"]

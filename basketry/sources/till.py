@@ -76,11 +76,6 @@ def baskets_from_till_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def receipt_count(rows: DataFrame) -> DataFrame:
-    """N for till mining: distinct receipts, with or without sale lines."""
-    return rows.select("txn_id").distinct().agg(F.count(F.lit(1)).cast("long").alias("n"))
-
-
 def _committed(spark, target: str) -> tuple[int, set]:
     """The last commit number under ``target`` and every load date it covers."""
     log = f"{target.rstrip('/')}/_commits"
