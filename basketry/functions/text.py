@@ -37,7 +37,7 @@ def basket_tokens(line: Column | str) -> Column:
     """Split a raw basket line into its item labels, exactly as written.
 
     Everything from the first tab on is ignored.  Splitting follows the
-    comma-split rule of the original text format: trailing empty tokens vanish,
+    comma-split rule of the basket text format: trailing empty tokens vanish,
     leading and inner ones stay as the item ''.  A blank line is [''] and a line
     of only commas is [].  Labels are kept byte for byte: no trimming, case
     folding or Unicode normalisation.

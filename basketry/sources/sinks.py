@@ -1,6 +1,6 @@
 """Writers for itemsets, weighted baskets and rules.
 
-Text output follows the original line formats: ``ids<TAB>count`` for itemsets
+Text output uses the plain line formats of the mining job: ``ids<TAB>count`` for itemsets
 and weighted baskets, one folder per level, and ``{a,b} => c<TAB>confidence``
 for rules under ``Association_Rules``.  Parquet is the typed alternative.  An
 existing output is never replaced unless the caller asks for 'overwrite'.
