@@ -388,7 +388,7 @@ def level_profile(spark: SparkSession, tables_dir: str, min_count: int = MIN_COU
             F.lit(level.k).alias("k"),
             F.count(F.lit(1)).cast("long").alias("basket_rows"),
             F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("total_weight"),
-            F.coalesce(F.sum(F.col("weight") * subsets_emitted("items", level.k)), F.lit(0))
+            F.coalesce(F.sum(subsets_emitted("items", level.k)), F.lit(0))
             .cast("long")
             .alias("subsets_emitted"),
         )
