@@ -121,7 +121,7 @@ def _lattice_size(baskets: DataFrame, max_items: int) -> tuple[int, int] | None:
     return int(row["longest"]), int(row["subsets"] or 0)
 
 
-FINISH_MAX_ITEMS = 20
+FINISH_MAX_ITEMS = 16
 FINISH_ROWS_PER_CORE = 2_000_000
 
 
