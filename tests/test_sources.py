@@ -39,6 +39,7 @@ def test_saved_lines_are_loaded_or_quarantined(spark):
 
 
 def test_till_lines_deduplicate_and_form_baskets(spark):
+    # Made-up receipt lines: copies, a late resend, a void, a line without a code.
     t0 = dt.datetime(2025, 3, 1, 23, 30)
     late = t0 + dt.timedelta(days=3)
     schema = ("txn_id long, line_no int, store_id int, card_id long, sku string, label string, qty int, "
@@ -61,6 +62,7 @@ def test_till_lines_deduplicate_and_form_baskets(spark):
 
 
 def test_latest_load_wins_over_larger_values(spark):
+    # Made-up copies of one receipt line that differ in content.
     t0 = dt.datetime(2025, 3, 1, 10, 0)
     schema = ("txn_id long, line_no int, store_id int, card_id long, sku string, label string, qty int, "
               "unit_price_cents int, status string, sold_at timestamp, loaded_at timestamp")

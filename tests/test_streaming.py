@@ -9,6 +9,7 @@ SCHEMA = ("txn_id long, line_no int, store_id int, card_id long, sku string, lab
 
 
 def _line(txn, line_no, sku, status, sold, loaded):
+    """A made-up till line."""
     return (txn, line_no, 1, None, sku, "x", 1, 100, status, sold, loaded)
 
 
