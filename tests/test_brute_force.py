@@ -109,3 +109,32 @@ def test_card_history_itemsets(spark, tables):
     sets = all_sets(apriori(baskets, math.ceil(len(baskets) * 0.01), max_length=3))
     got = {tuple(r["items"]): r["support"] for r in till_receipts.card_history_itemsets(spark, tables).collect()}
     assert got == sets
+
+
+def test_brand_itemsets(spark, tables):
+    query = """
+    SELECT t.txn_id, list(DISTINCT p.brand) FROM till_rows t JOIN product_catalog p USING (sku)
+    WHERE t.status = 'sale' GROUP BY t.txn_id"""
+    baskets = [r[1] for r in _duck(tables, query)]
+    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
+    sets = all_sets(apriori(baskets, math.ceil(n * 0.005)))
+    got = {tuple(r["items"]): r["support"] for r in till_receipts.brand_itemsets(spark, tables).collect()}
+    assert got == sets
+
+
+def test_rule_recommendations(spark, tables):
+    receipts = [(r[0], set(r[3])) for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    sets = all_sets(apriori([items for _, items in receipts], math.ceil(len(receipts) * 0.001)))
+    fired = [(set(a), c, sup / ant) for (a, c), (sup, ant) in rules(sets, None).items() if a]
+    expected = {}
+    for txn_id, items in receipts:
+        for antecedent, consequent, confidence in fired:
+            if consequent not in items and antecedent <= items:
+                best, count = expected.get((txn_id, consequent), (0.0, 0))
+                expected[(txn_id, consequent)] = (max(best, confidence), count + 1)
+    got = {(r["txn_id"], r["sku"]): (r["confidence"], r["rules"])
+           for r in till_receipts.rule_recommendations(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for key, (confidence, count) in expected.items():
+        assert got[key][1] == count
+        assert got[key][0] == pytest.approx(confidence, rel=1e-12)
