@@ -138,3 +138,15 @@ def test_rule_recommendations(spark, tables):
     for key, (confidence, count) in expected.items():
         assert got[key][1] == count
         assert got[key][0] == pytest.approx(confidence, rel=1e-12)
+
+
+def test_department_rules(spark, tables):
+    query = """
+    SELECT t.txn_id, list(DISTINCT p.department) FROM till_rows t JOIN product_catalog p USING (sku)
+    WHERE t.status = 'sale' GROUP BY t.txn_id"""
+    baskets = [r[1] for r in _duck(tables, query)]
+    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
+    sets = all_sets(apriori(baskets, math.ceil(n * 0.01)))
+    got = {(tuple(r["antecedent"]), r["consequent"]): (r["support"], r["antecedent_support"])
+           for r in till_receipts.department_rules(spark, tables).collect()}
+    assert got == rules(sets, n)
