@@ -150,3 +150,26 @@ def test_department_rules(spark, tables):
     got = {(tuple(r["antecedent"]), r["consequent"]): (r["support"], r["antecedent_support"])
            for r in till_receipts.department_rules(spark, tables).collect()}
     assert got == rules(sets, n)
+
+
+def test_approximate_reports_keep_their_bounds(spark, tables):
+    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
+    exact = dict(_duck(tables, """SELECT sku, count(DISTINCT txn_id) FROM till_rows
+                                  WHERE status = 'sale' AND sku IS NOT NULL GROUP BY sku"""))
+    got = {r["sku"]: r["support"] for r in till_receipts.approx_item_support(spark, tables).collect()}
+    assert {s for s, c in exact.items() if c >= 0.005 * n} <= got.keys()
+    assert all(exact[s] >= 0.004 * n and abs(v - exact[s]) <= 0.02 * exact[s] for s, v in got.items())
+
+    pairs = {tuple(k): v for k, v in _duck(tables, "WITH b AS (" + till_receipts_sql.RECEIPT_BASKETS_SQL + """),
+        i AS (SELECT txn_id, unnest(items) AS sku FROM b)
+        SELECT [x.sku, y.sku], count(*) FROM i x JOIN i y ON x.txn_id = y.txn_id AND x.sku < y.sku GROUP BY 1""")}
+    got = {tuple(r["items"]): r["support"] for r in till_receipts.approx_frequent_pairs(spark, tables).collect()}
+    assert {p for p, c in pairs.items() if c >= 0.002 * n} <= got.keys()
+    assert all(pairs[p] >= 0.0015 * n and abs(v - pairs[p]) <= 0.05 * pairs[p] for p, v in got.items())
+
+    stores = {s: (d, r) for s, d, r in _duck(tables, """SELECT store_id, count(DISTINCT sku), count(DISTINCT txn_id)
+        FROM till_rows WHERE status = 'sale' AND sku IS NOT NULL GROUP BY store_id""")}
+    got = {r["store_id"]: (r["distinct_skus"], r["receipts"])
+           for r in till_receipts.approx_distinct_items_per_store(spark, tables).collect()}
+    assert got.keys() == stores.keys()
+    assert all(abs(got[s][0] - d) <= 0.05 * d and got[s][1] == r for s, (d, r) in stores.items())
