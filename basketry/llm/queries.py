@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import line_dedup, pieces, sharding, token_counts
+from basketry.llm import decontamination, line_dedup, pieces, quality, sharding, token_counts, toxicity
 from basketry.llm.storage import saved
 from basketry.session import work_path
 from basketry.sources.tables import read_table
@@ -68,3 +69,41 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "by_library",
     )
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five is kept from training: those whose id has a CRC-32 divisible by 5."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; one document in five is held out of training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = toxicity_weights(documents, read_table(spark, tables_dir, "labels"))
+    return toxicity.toxicity_scores(documents, weights).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Learn from ``labels`` (doc_id, toxic) outside the held-out fifth; the prior is their toxic share."""
+    known = labels.where(~_held_out())
+    prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    return toxicity.learn(documents.where(~_held_out()), known.where("toxic = 1"), prior)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; one document in five is held out of training."""
+    measured = saved(quality.with_statistics(read_table(spark, tables_dir, "documents")), "text-statistics")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out() & F.col("quality").isin(0, 1))
+    model = quality.fit(measured.join(labels.select("doc_id", F.col("quality").cast("int").alias("label")), "doc_id"))
+    return quality.quality_scores(measured, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of documents and benchmark items that they repeat, verbatim or with new values."""
+    return decontamination.contaminated(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )

@@ -16,6 +16,8 @@ import pyarrow as pa
 # Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
 IS_BREAK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
+# Every ASCII byte but letters and digits; bytes of other characters belong to words.
+IS_SYMBOL = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 SLICE_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -87,12 +89,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text of a column; ``lower`` maps A-Z to a-z."""
+def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = IS_BREAK) -> Words:
+    """Find the words of every text of a column.
+
+    ``lower`` maps A-Z to a-z; ``breaks`` marks the bytes that separate words.
+    """
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
-    gap = IS_BREAK[data]
+    gap = breaks[data]
     before = np.ones(len(data) + 1, bool)
     before[1:] = gap
     after = np.ones(len(data) + 1, bool)
