@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from basketry.llm.ragged import IS_SYMBOL, byte_slices, split_words
+from basketry.llm.ragged import IS_SYMBOL, byte_slices, mix, split_words
 
 WIDTH = 1 << 18
 MAX_POSITIVE = 4_000
@@ -48,6 +48,19 @@ def word_buckets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, schema)
 
 
+def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Keep one of the texts whose word sets have the same five minimum hashes, mostly copies.
+
+    Otherwise the chance words of a much copied text would look like signs of its class.
+    """
+    seeds = mix(np.arange(5, dtype=np.uint64))[:, None]
+    kept = {}
+    for text in texts:
+        smallest = mix(text.astype(np.uint64) ^ seeds).min(axis=1) if len(text) else seeds
+        kept.setdefault(smallest.tobytes(), text)
+    return list(kept.values())
+
+
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400) -> np.ndarray:
     """Weights of a linear classifier over buckets; the last one is the bias.
 
@@ -111,7 +124,8 @@ def learn(documents: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
     rows = word_buckets(texts).toArrow()
     lists = [np.asarray(x.values) for x in rows.column("buckets")]
     kinds = rows.column("_toxic").to_pylist()
-    return fit([x for x, k in zip(lists, kinds) if k], [x for x, k in zip(lists, kinds) if not k], prior)
+    positive, unlabelled = (without_copies([x for x, k in zip(lists, kinds) if k == kind]) for kind in (1, 0))
+    return fit(positive, unlabelled, prior)
 
 
 def toxicity_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
