@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, line_dedup, near_duplicates, pieces, quality, sharding, token_counts, toxicity
+from basketry.llm import decontamination, line_dedup, near_duplicates, neighbours, pieces, quality, sharding, token_counts, toxicity
 from basketry.llm.storage import saved
 from basketry.session import work_path
 from basketry.sources.tables import read_table
@@ -113,3 +113,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by 3-word shingles at 85%; the smallest doc_id of each is kept."""
     groups = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"))
