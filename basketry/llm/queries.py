@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, line_dedup, near_duplicates, neighbours, pieces, quality, sharding, token_counts, toxicity
+from basketry.llm import decontamination, line_dedup, near_duplicates, neighbours, pieces, quality, sharding, substring_dedup, token_counts, toxicity
 from basketry.llm.storage import saved
 from basketry.session import work_path
 from basketry.sources.tables import read_table
@@ -119,3 +119,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document after removing passages of 20 words and more that occurred earlier."""
+    kept = substring_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
