@@ -152,14 +152,17 @@ def with_kept_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     that lose nothing, null ones too, stay as they are.
     """
     maps = bitmaps.select(
-        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("keep").alias("_keep"), "n_dropped"
+        F.col("doc_id").alias("_doc_id"),
+        F.col("version").alias("_version"),
+        F.col("keep").alias("_keep"),
+        F.col("n_dropped").alias("_dropped"),
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
     joined = documents.join(maps, same, "left").select(
         *[documents[c] for c in documents.columns],
         "_keep",
         (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("_n_lines"),
-        F.coalesce("n_dropped", F.lit(0)).alias("_n_dropped"),
+        F.coalesce("_dropped", F.lit(0)).alias("_n_dropped"),
     )
     joined = joined.withColumn("_n_lines", F.coalesce("_n_lines", F.lit(1)))
 

@@ -128,6 +128,14 @@ def learn(documents: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
     return fit(positive, unlabelled, prior)
 
 
+def _scores(column: pa.Array, table: np.ndarray) -> np.ndarray:
+    texts, buckets = _buckets(column)
+    known = table[buckets] != 0
+    pairs = np.unique(texts[known] * WIDTH + buckets[known])
+    total = np.bincount(pairs // WIDTH, table[pairs % WIDTH], len(column)) + table[-1]
+    return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+
+
 def toxicity_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """Return doc_id and score (0 to 1, 0.5 or more: toxic) for every row of ``documents``.
 
@@ -137,11 +145,18 @@ def toxicity_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
-            texts, buckets = _buckets(batch.column("text"))
-            known = table[buckets] != 0
-            pairs = np.unique(texts[known] * WIDTH + buckets[known])
-            total = np.bincount(pairs // WIDTH, table[pairs % WIDTH], batch.num_rows) + table[-1]
-            values = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)], names=["doc_id", "score"])
+            values = pa.array(_scores(batch.column("text"), table))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], names=["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def without_toxic(documents: DataFrame, weights: np.ndarray, limit: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all columns, that score below ``limit``; no row is shuffled."""
+    table = weights.astype(np.float32)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches):
+            yield batch.filter(pa.array(_scores(batch.column("text"), table) < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
