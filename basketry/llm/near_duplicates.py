@@ -6,10 +6,11 @@ rounds only reach coordinates that are still empty, and a last pass visits them
 by one, so all are filled after about as many throws as there are coordinates.
 Bands of coordinates propose pairs, and full shingle sets confirm them.
 
-Texts with equal sets are represented by one document.  Within a band's bucket,
-members are first compared with the least document; after that, only members still
-in different groups are compared with each other, so that a large group of copies
-costs about one comparison a member.
+Texts with equal sets are represented by one document.  Members of a band's bucket
+are first compared with its least document, the centre, which links most copies at
+about one comparison each.  Where the documents around a centre still fall into
+several groups, blocks of them are compared in full, and only what joins two groups
+is returned.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from basketry.llm.storage import saved
 
 EMPTY = np.iinfo(np.uint64).max
 MISS = 1e-5
+BLOCK_SHINGLES = 250_000
 _SECOND_SEED = np.uint64(0xA5A5A5A55A5A5A5A)
 
 
@@ -106,10 +108,9 @@ def _described(documents: DataFrame, size: int, bands: int, rows: int) -> DataFr
     return documents.mapInArrow(describe, "doc_id long, n_shingles long, high long, low long, keys array<long>")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of representatives whose full shingle sets reach the similarity."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    known = classes.select(F.col("least").alias("doc_id"), "high", "low").join(wanted, "doc_id")
+def _sets(documents: DataFrame, classes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """doc_id and shingles (packed) of the representatives that ``wanted`` (doc_id) names."""
+    known = classes.select(F.col("least").alias("doc_id"), "high", "low").join(wanted.distinct(), "doc_id")
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
@@ -120,7 +121,11 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame, size:
 
     # An id that occurs with several texts keeps the one that its class stands for.
     sets = documents.join(known, "doc_id").mapInArrow(collect_sets, "doc_id long, shingles binary")
-    sets = sets.dropDuplicates(["doc_id"])
+    return sets.dropDuplicates(["doc_id"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +140,56 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame, size:
 
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.select("a", "b").join(two, "b").join(one, "a").mapInArrow(compare, "a long, b long")
+    return pairs.join(two, "b").join(one, "a").mapInArrow(compare, "a long, b long")
+
+
+def _bridges(percent: int):
+    """Compare two chunks of documents in full; yield one link for each two groups that turn out to be linked."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        docs, groups, chunks = (block.column(c).to_numpy() for c in ("doc", "component", "chunk"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        every, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        single = block.column("first")[0].as_py() == block.column("second")[0].as_py()
+        asking = range(len(docs)) if single else np.flatnonzero(chunks == block.column("first")[0].as_py())
+        links = {}
+        for i in asking:
+            inside = np.zeros(len(every), np.int32)
+            inside[numbers[starts[i] : ends[i]]] = 1
+            common = np.add.reduceat(inside[numbers], starts)
+            linked = (100 * common >= percent * (sizes + sizes[i] - common)) & (groups != groups[i])
+            for j in np.flatnonzero(linked):
+                links.setdefault((min(groups[i], groups[j]), max(groups[i], groups[j])), (docs[i], docs[j]))
+        a, b = zip(*links.values()) if links else ([], [])
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return compare
+
+
+def _between_groups(around: DataFrame, groups: DataFrame, documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents around one centre (centre, doc, n) that are in different groups so far."""
+    grouped = around.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "centre", "doc", "n", F.coalesce("component", "doc").alias("component")
+    )
+    # Two documents are the centre and one that was compared with it already.
+    split = grouped.groupBy("centre").agg(
+        F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("docs"), F.sum("n").alias("shingles")
+    ).where("one <> other AND docs > 2")
+    chunks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    chunked = saved(
+        grouped.join(split.select("centre", chunks.alias("chunks")), "centre").withColumn(
+            "chunk", F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int")
+        ),
+        "split-groups",
+    )
+    sets = _sets(documents, classes, chunked.select(F.col("doc").alias("doc_id")), size).withColumnRenamed("doc_id", "doc")
+    blocks = chunked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
+        "centre", "doc", "component", "chunk", F.least("chunk", "partner").alias("first"), F.greatest("chunk", "partner").alias("second")
+    )
+    return blocks.join(sets, "doc").groupBy("centre", "first", "second").applyInArrow(_bridges(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -160,36 +214,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     placed = classes.select(F.col("least").alias("doc"), "n", F.explode("keys").alias("key"))
     buckets = placed.groupBy("key").agg(F.min("doc").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = saved(placed.join(buckets.select("key", "centre"), "key"), "band-members")
-
-    sizes_fit = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+    members = placed.join(buckets.select("key", "centre"), "key")
+    around = saved(members.select("centre", "doc", "n").distinct(), "centre-members")
     centre_sizes = classes.select(F.col("least").alias("centre"), F.col("n").alias("m"))
-    near_centre = (
-        members.where("doc <> centre").select("centre", "doc", "n").distinct().join(centre_sizes, "centre").where(sizes_fit)
-    )
-    first_pairs = saved(near_centre.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "pairs")
-    first_links = saved(_confirmed(first_pairs, documents, classes, shingle_words, percent), "confirmed-pairs")
-
-    groups = components(first_links)
-    grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "key", "doc", "n", F.coalesce("component", "doc").alias("component")
-    )
-    split = grouped.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-    apart = saved(grouped.join(split.select("key", "main"), "key"), "split-buckets")
-    others = apart.where("component <> main").select(
-        "key", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("component").alias("other")
-    )
-    rest = (
-        others.join(apart, "key")
-        .where((F.col("other") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("doc"))))
-        .where(sizes_fit)
-        .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b"))
-        .distinct()
-        .join(first_pairs, ["a", "b"], "left_anti")
+    pairs = saved(
+        around.where("centre <> doc")
+        .join(centre_sizes, "centre")
+        .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        .select(F.col("centre").alias("a"), F.col("doc").alias("b")),
+        "pairs",
     )
-    more_links = saved(_confirmed(saved(rest, "pairs"), documents, classes, shingle_words, percent), "confirmed-pairs")
-    if not more_links.isEmpty():
-        groups = components(first_links.union(more_links))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = saved(_confirmed(pairs, _sets(documents, classes, wanted, shingle_words), percent), "confirmed-pairs")
+    groups = components(links)
+    bridges = saved(_between_groups(around, groups, documents, classes, shingle_words, percent), "bridges")
+    if not bridges.isEmpty():
+        groups = components(links.union(bridges))
 
     found = classes.join(groups.withColumnRenamed("node", "least"), "least", "left").select(
         "high", "low", F.coalesce("component", "least").alias("component")
