@@ -83,3 +83,16 @@ def trim_baskets(
         F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_item"))), lambda s: s["_item"]).alias(items)
     )
     return regrouped.drop("_basket")
+
+
+def baskets_from_rows(rows: DataFrame, keys: list[str], item: str, duplicates: str = "drop") -> DataFrame:
+    """One basket per distinct value of ``keys`` from a table with one row per item.
+
+    ``items`` holds the non-null values of ``item`` in ascending order: distinct
+    ones, or one per row with ``duplicates="keep"``.  Null keys are values like
+    any other, and a key without items keeps an empty basket.
+    """
+    if duplicates not in ("drop", "keep"):
+        raise ValueError("duplicates must be 'drop' or 'keep'")
+    gather = F.collect_set if duplicates == "drop" else F.collect_list
+    return rows.groupBy(*keys).agg(F.sort_array(gather(item)).alias("items"))

@@ -95,36 +95,6 @@ def _count_level(
     return _keep_frequent(counts, group_cols)
 
 
-def all_subsets(baskets: DataFrame, min_size: int, max_size: int, keep: Sequence[str]) -> DataFrame:
-    """Every subset of min_size..max_size items of each (short) basket, in one generator.
-
-    Subsets are the bit masks 1 .. 2^n - 1 of the basket positions; callers
-    bound n so that the mask list of a basket stays small.
-    """
-    masks = F.expr("sequence(1L, shiftleft(1L, size(items)) - 1L)")
-    exploded = baskets.where(F.size("items") >= min_size).select(
-        *keep, "items", F.explode(masks).alias("_mask")
-    )
-    sized = exploded.where(F.bit_count("_mask").between(min_size, max_size))
-    chosen = F.expr("filter(items, (x, i) -> (shiftright(_mask, i) & 1) = 1)")
-    return sized.select(*keep, chosen.alias("items"))
-
-
-def _lattice_size(baskets: DataFrame, max_items: int) -> tuple[int, int] | None:
-    """(largest basket, total subsets) of the baskets, or None when too long to enumerate."""
-    row = baskets.agg(
-        F.max(F.size("items")).alias("longest"),
-        F.sum(F.when(F.size("items") <= max_items, F.expr("shiftleft(1L, size(items))"))).alias("subsets"),
-    ).first()
-    if row is None or row["longest"] is None or row["longest"] > max_items:
-        return None
-    return int(row["longest"]), int(row["subsets"] or 0)
-
-
-FINISH_MAX_ITEMS = 16
-FINISH_ROWS_PER_CORE = 2_000_000
-
-
 def frequent_itemsets(
     baskets: DataFrame,
     threshold: int | DataFrame,
@@ -136,7 +106,6 @@ def frequent_itemsets(
     use_candidates: bool = False,
     hash_buckets: int | None = None,
     on_level: Callable[[Level], None] | None = None,
-    finish_budget: int | None = None,
 ) -> MiningResult:
     """Find every itemset with support >= threshold and at most ``max_length`` items.
 
@@ -148,13 +117,6 @@ def frequent_itemsets(
     only generated and pruned candidates above size 2 and ``hash_buckets``
     adds the pair-hash filter at size 2; neither changes the result.
     ``on_level`` is called with every level, including the final empty one.
-
-    Once the trimmed baskets are short enough that all their remaining subsets
-    number at most ``finish_budget`` (by default two million per core), the
-    remaining sizes are counted in one pass instead of one pass each: by
-    anti-monotonicity a frequent set of size > k only holds items of L_k, so
-    the counts are exact.  This is skipped when ``on_level`` needs the
-    weighted baskets of every level, with repeats kept and in candidate mode.
     """
     group_cols = list(group_cols)
     if duplicates not in ("drop", "keep"):
@@ -190,28 +152,6 @@ def frequent_itemsets(
                 drop_short_baskets(trimmed, size, "items"), "items", "weight", group_cols, carry=[THRESHOLD]
             )
         )
-        finish = None
-        plain = duplicates == "drop" and not use_candidates and not hash_buckets
-        if plain and on_level is None and size < max_length:
-            budget = finish_budget if finish_budget is not None else (
-                FINISH_ROWS_PER_CORE * current.sparkSession.sparkContext.defaultParallelism
-            )
-            lattice = _lattice_size(current, FINISH_MAX_ITEMS)
-            if lattice is not None and lattice[1] <= budget:
-                finish = min(max_length, lattice[0])
-        if finish is not None:
-            subsets = all_subsets(current, size, finish, keep=[*group_cols, "weight", THRESHOLD])
-            counts = subsets.groupBy(*group_cols, "items").agg(
-                F.sum("weight").cast("long").alias("support"), F.max(THRESHOLD).alias(THRESHOLD)
-            )
-            rest = materialize(_keep_frequent(counts, group_cols).withColumn("_size", F.size("items")))
-            sizes = {r["_size"] for r in rest.select("_size").distinct().collect()}
-            for k in range(size, finish + 1):
-                part = rest.where(F.col("_size") == k).drop("_size")
-                levels.append(Level(k, part, current, k not in sizes))
-                if k not in sizes:
-                    break
-            break
         prefixes = None
         candidates = None
         if duplicates == "drop":

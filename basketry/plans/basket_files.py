@@ -22,7 +22,7 @@ from basketry.operators.counting import k_subsets, relative_threshold, subsets_e
 from basketry.operators.dictionary import decode_sets, encode_baskets, item_dictionary
 from basketry.operators.mining import Level, MiningResult, frequent_itemsets
 from basketry.operators.rules import RULE_COLUMNS, association_rules, empty_antecedent_rules, format_rules
-from basketry.session import check_output, materialize, work_path
+from basketry.session import check_output, materialize, path_exists, work_path
 from basketry.sources.basket_text import basket_line_audit, parse_basket_lines, read_basket_text
 from basketry.sources.sinks import write_counted_sets, write_rules
 from basketry.sources.tables import read_table
@@ -63,6 +63,17 @@ def _labelled(result: DataFrame, dictionary: DataFrame, items: str = "items") ->
     return decode_sets(result, dictionary, key=[items], ids=items, out=items)
 
 
+def _empty_levels(spark: SparkSession, out: str) -> None:
+    """Overwrite every level of an earlier run with no lines, as the new run may end at an earlier one."""
+    nothing = spark.createDataFrame([], "value string")
+    k = 1
+    while path_exists(spark, f"{out.rstrip('/')}/{k}"):
+        for kind in ("2_frequent_itemsets", "1_input"):
+            if path_exists(spark, f"{out.rstrip('/')}/{k}/{kind}"):
+                nothing.write.mode("overwrite").text(f"{out.rstrip('/')}/{k}/{kind}")
+        k += 1
+
+
 def _write_level(out: str, mode: str):
     writer_mode = "overwrite" if mode == "overwrite" else "error"
 
@@ -84,11 +95,12 @@ def mine_encoded(
     hash_buckets: int | None = None,
     out: str | None = None,
     mode: str = "error",
-    finish_budget: int | None = None,
 ) -> MiningResult:
     """Mine id baskets; with ``out``, write every level as ``ids<TAB>count`` lines."""
     if out is not None:
         check_output(encoded.lines.sparkSession, out, mode)
+        if mode == "overwrite":
+            _empty_levels(encoded.lines.sparkSession, out)
     baskets = encoded.encoded if duplicates == "keep" else encoded.canonical
     return frequent_itemsets(
         baskets.select(F.col("item_ids").alias("items")),
@@ -98,7 +110,6 @@ def mine_encoded(
         use_candidates=use_candidates,
         hash_buckets=hash_buckets,
         on_level=_write_level(out, mode) if out is not None else None,
-        finish_budget=finish_budget,
     )
 
 
@@ -375,7 +386,7 @@ def itemsets_text(spark: SparkSession, tables_dir: str, out: str | None = None,
 def level_profile(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Per level: frequent sets found, and rows, weight and subsets of the baskets counted."""
     encoded = encode_lines(basket_lines(spark, tables_dir))
-    result = mine_encoded(encoded, min_count, finish_budget=0)
+    result = mine_encoded(encoded, min_count)
     first = encoded.canonical.agg(
         F.lit(1).alias("k"),
         F.count(F.lit(1)).cast("long").alias("basket_rows"),

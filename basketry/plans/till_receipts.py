@@ -118,7 +118,7 @@ def receipt_rules(
 
 def _attribute_baskets(rows: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     """Receipt baskets of a catalog attribute (brand, department); unknown codes dropped."""
-    sales = rows.where(is_sale()).select("txn_id", "sku")
+    sales = clean_till_lines(rows.repartition("txn_id")).where(is_sale()).select("txn_id", "sku")
     named = sales.join(products.select("sku", F.col(attribute).alias("value")), "sku")
     return named.groupBy("txn_id").agg(F.collect_set("value").alias("items"))
 
@@ -288,9 +288,14 @@ def approx_frequent_pairs(
 
 
 def approx_distinct_items_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per store: distinct products sold (HyperLogLog++ estimate) and exact receipts."""
+    """Per store: distinct products sold (HyperLogLog++ estimate) and exact receipts.
+
+    The two are counted apart: beside an exact distinct count, Spark would keep
+    one sketch for every receipt instead of one for every store.
+    """
     sales = till_rows(spark, tables_dir).where(is_sale())
-    return sales.groupBy("store_id").agg(
-        F.approx_count_distinct("sku", SKETCH_RSD).cast("double").alias("distinct_skus"),
-        F.countDistinct("txn_id").cast("long").alias("receipts"),
+    products = sales.groupBy("store_id").agg(
+        F.approx_count_distinct("sku", SKETCH_RSD).cast("double").alias("distinct_skus")
     )
+    receipts_of = sales.select("store_id", "txn_id").distinct().groupBy("store_id").agg(F.count("*").alias("receipts"))
+    return products.join(receipts_of, "store_id")

@@ -20,12 +20,12 @@ clean AS (
 )"""
 
 # One basket of distinct sale product codes per receipt.
-RECEIPT_BASKETS_SQL = """
+RECEIPT_BASKETS_SQL = "WITH " + CLEAN_LINES + """
 SELECT txn_id, min(store_id) AS store_id, CAST(timezone('UTC', min(sold_at)) AS DATE) AS sold_on,
        coalesce(list_sort(list_distinct(list(sku) FILTER (WHERE status = 'sale' AND sku IS NOT NULL))),
                 []::VARCHAR[]) AS items,
        CAST(count(DISTINCT sku) FILTER (WHERE status = 'sale') AS INTEGER) AS n_items
-FROM till_rows GROUP BY txn_id
+FROM clean GROUP BY txn_id
 """
 
 # How receipt labels deviate from the catalog label per product code.
@@ -46,11 +46,11 @@ FROM clean WHERE sku IS NOT NULL AND sku NOT IN (SELECT sku FROM product_catalog
 """
 
 # Frequent product pairs per sale month, each month against its own receipt count.
-MONTHLY_PAIRS_SQL = """
-WITH baskets AS (
+MONTHLY_PAIRS_SQL = "WITH " + CLEAN_LINES + """,
+baskets AS (
   SELECT txn_id, date_trunc('month', CAST(timezone('UTC', min(sold_at)) AS DATE)) AS month,
          list_distinct(list(sku) FILTER (WHERE status = 'sale' AND sku IS NOT NULL)) AS items
-  FROM till_rows GROUP BY txn_id
+  FROM clean GROUP BY txn_id
 ),
 months AS (
   SELECT month, count(*) AS baskets, CAST(ceil(CAST(count(*) AS DOUBLE) * 0.002) AS BIGINT) AS threshold

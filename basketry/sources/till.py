@@ -58,11 +58,12 @@ def is_sale(status: str = "status", sku: str = "sku"):
 def baskets_from_till_rows(rows: DataFrame) -> DataFrame:
     """One basket per receipt: distinct sale product codes, store and sale date.
 
-    Copies and resends of a line carry the same content, so a set of codes per
-    receipt needs no line-level deduplication: ``collect_set`` drops them, in
-    the map tasks first.  A receipt without sale lines is the empty basket.
+    A line that was loaded again counts in its latest form only.  Rows are dealt
+    out by receipt once, which serves both the lines and the receipts.  A receipt
+    without sale lines is the empty basket.
     """
-    grouped = rows.groupBy("txn_id").agg(
+    lines = clean_till_lines(rows.repartition("txn_id"))
+    grouped = lines.groupBy("txn_id").agg(
         F.collect_set(F.when(is_sale(), F.col("sku"))).alias("_skus"),
         F.min("store_id").alias("store_id"),
         F.min("sold_at").alias("_first_sold"),

@@ -9,7 +9,7 @@ import pytest
 
 from basketry.plans import basket_files as jobs
 from basketry.plans import basket_files_sql as sql
-from basketry.plans import saved_runs, saved_runs_sql, till_receipts, till_receipts_sql
+from basketry.plans import order_baskets, saved_runs, saved_runs_sql, till_receipts, till_receipts_sql
 
 CASES = [
     (jobs.parse_lines, sql.PARSED_LINES_SQL),
@@ -40,6 +40,7 @@ CASES = [
     (saved_runs.scored_rule_candidates, saved_runs_sql.RULE_CONFIDENCE_ALL_SQL),
     (saved_runs.rules_from_itemsets, saved_runs_sql.RULES_FROM_SAVED_ITEMSETS_SQL),
     (saved_runs.key_order, saved_runs_sql.KEY_ORDER_SQL),
+    (order_baskets.order_baskets, order_baskets.ORDER_BASKETS_SQL),
     (till_receipts.receipt_baskets, till_receipts_sql.RECEIPT_BASKETS_SQL),
     (till_receipts.label_variants, till_receipts_sql.LABEL_VARIANTS_SQL),
     (till_receipts.unknown_skus, till_receipts_sql.UNKNOWN_SKUS_SQL),
