@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import canonical_baskets
+from basketry.operators.baskets import canonical_baskets, collapse_baskets, trim_baskets
 from basketry.operators.candidates import candidate_join, candidate_prune, count_candidates
 from basketry.operators.counting import itemset_support
 from basketry.operators.mining import frequent_itemsets
@@ -102,13 +102,28 @@ def counted_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resumed_level(
     spark: SparkSession, tables_dir: str, out: str | None = None, mode: str = "error", min_count: int = MIN_COUNT
 ) -> DataFrame:
+    """Count the next level of every run in the table of saved lines."""
+    return resume_runs(run_lines(spark, tables_dir), out or work_path(spark, "resumed"), mode, min_count)
+
+
+def _next_baskets(baskets: DataFrame, found: DataFrame) -> DataFrame:
+    """The baskets entering the level after ``found``: items of its sets only, and more of them than a set has."""
+    level = ["run_id", "k"]
+    merged = collapse_baskets(baskets, weight="weight", group_cols=level)
+    trimmed = trim_baskets(merged, found.select(*level, F.explode("items").alias("item")), group_cols=level)
+    long_enough = trimmed.where(F.size("items") > F.col("k")).withColumn("k", F.col("k") + 1)
+    return collapse_baskets(long_enough, weight="weight", group_cols=level)
+
+
+def resume_runs(lines: DataFrame, out: str, mode: str = "error", min_count: int = MIN_COUNT) -> DataFrame:
     """Count level K+1 of every run from its saved baskets, K its last saved itemset level.
 
-    Earlier levels are read, not recomputed.  The new level is written as
-    ``ids<TAB>count`` lines under ``OUT/run_id=<run>/k=<K+1>/``.
+    Earlier levels are read, not recomputed.  The new itemsets and the baskets
+    entering the level after them are written as ``ids<TAB>count`` lines under
+    ``OUT/runs/run_id=<run>/k=<k>/kind=<kind>/``, which ``load_saved_levels``
+    reads, so a resumed run can be resumed again.
     """
-    out = out or work_path(spark, "resumed")
-    levels = materialize(_levels_of(spark, tables_dir))
+    levels = materialize(load_saved_levels(lines))
     last = levels.where(F.col("kind") == ITEMSETS).groupBy("run_id").agg(F.max("k").alias("last_k"))
     baskets = saved_baskets(levels).join(last, "run_id").where(F.col("k") == F.col("last_k") + 1)
     baskets = materialize(baskets.select("run_id", "k", "items", "weight"))
@@ -120,9 +135,14 @@ def resumed_level(
         found = baskets.limit(0).select("run_id", "k", "items", F.lit(0).cast("long").alias("support"))
     else:
         found = materialize(reduce(DataFrame.unionByName, parts))
-    lines = found.select("run_id", "k", counted_set_text("items", "support").alias("value"))
+    itemset_lines = found.select(
+        "run_id", "k", F.lit(ITEMSETS).alias("kind"), counted_set_text("items", "support").alias("value")
+    )
+    basket_lines = _next_baskets(baskets, found).select(
+        "run_id", "k", F.lit(BASKETS).alias("kind"), counted_set_text("items", "weight").alias("value")
+    )
     writer_mode = "overwrite" if mode == "overwrite" else "errorifexists"
-    lines.write.mode(writer_mode).partitionBy("run_id", "k").text(out)
+    itemset_lines.unionByName(basket_lines).write.mode(writer_mode).partitionBy("run_id", "k", "kind").text(f"{out}/runs")
     return found
 
 
@@ -175,7 +195,8 @@ def rules_from_itemsets(
     rules = _scored(_levels_of(spark, tables_dir)).where(F.col("confidence") >= F.lit(float(min_confidence)))
     writer_mode = "overwrite" if mode == "overwrite" else "errorifexists"
     rules.write.mode(writer_mode).partitionBy("run_id").parquet(out)
-    return spark.read.parquet(out).select("run_id", *RULE_COLUMNS)
+    # With the schema given, a run named 007 stays text.
+    return spark.read.schema(rules.schema).parquet(out).select("run_id", *RULE_COLUMNS)
 
 
 def rules_from_saved_baskets(
