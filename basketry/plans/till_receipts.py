@@ -8,7 +8,7 @@ resends of a line never add support.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.counting import k_subsets, relative_threshold, threshold_column
@@ -242,6 +242,13 @@ def unknown_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Relative standard error of the HyperLogLog++ sketches behind the estimates.
 SKETCH_RSD = 0.005
+# Sketches per product have 2 ** 16 registers (standard error 0.4 %) and stay small for rare products.
+PRODUCT_SKETCH_BITS = 16
+
+
+def _sketched_receipts() -> Column:
+    """Estimated number of distinct receipts of a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("txn_id", PRODUCT_SKETCH_BITS))
 
 
 def approx_item_support(
@@ -249,7 +256,7 @@ def approx_item_support(
 ) -> DataFrame:
     """Estimated receipt supports of the popular products, without building baskets.
 
-    Each product's distinct receipts are counted with a HyperLogLog++ sketch
+    Each product's distinct receipts are counted with a HyperLogLog sketch
     over its sale lines, so copies and resends need no deduplication shuffle
     and a hot product costs one sketch per partition.  Products are reported
     when the estimate clears the midpoint between ``floor`` and ``report``,
@@ -258,9 +265,7 @@ def approx_item_support(
     rows = till_rows(spark, tables_dir)
     n = rows.agg(F.approx_count_distinct("txn_id", SKETCH_RSD).alias("n")).first()["n"]
     cut = (report + floor) / 2.0 * n
-    supports = rows.where(is_sale()).groupBy("sku").agg(
-        F.approx_count_distinct("txn_id", SKETCH_RSD).cast("double").alias("support")
-    )
+    supports = rows.where(is_sale()).groupBy("sku").agg(_sketched_receipts().cast("double").alias("support"))
     return supports.where(F.col("support") >= F.lit(cut))
 
 
@@ -270,7 +275,7 @@ def approx_frequent_pairs(
     """Frequent product pairs, pruned by sketched item supports before any basket is built.
 
     A pair can only reach ``floor`` when both products do, so products are
-    first screened with HyperLogLog++ supports (with a safety margin for the
+    first screened with HyperLogLog supports (with a safety margin for the
     sketch error), only their sale lines are grouped into receipts, and the
     pairs of those short baskets are counted exactly.  Pairs are reported at
     the midpoint between ``floor`` and ``report``.
@@ -278,7 +283,7 @@ def approx_frequent_pairs(
     rows = till_rows(spark, tables_dir)
     n = receipts(rows)
     margin = 1.0 - 6 * SKETCH_RSD
-    supports = rows.where(is_sale()).groupBy("sku").agg(F.approx_count_distinct("txn_id", SKETCH_RSD).alias("est"))
+    supports = rows.where(is_sale()).groupBy("sku").agg(_sketched_receipts().alias("est"))
     screened = supports.where(F.col("est") >= F.lit(floor * n * margin)).select("sku")
     sales = rows.where(is_sale()).select("txn_id", "sku").join(screened, "sku", "left_semi")
     baskets = sales.groupBy("txn_id").agg(F.sort_array(F.collect_set("sku")).alias("items"))
