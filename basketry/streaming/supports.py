@@ -21,6 +21,7 @@ from basketry.functions.text import basket_tokens
 from basketry.operators.counting import relative_threshold
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rules import RULE_COLUMNS, association_rules
+from basketry.session import path_exists
 from basketry.sources.till import LINE_COLUMNS, baskets_from_till_rows, is_sale
 
 LATE_AFTER = "7 days"
@@ -147,6 +148,20 @@ def stream_basket_file_support(spark: SparkSession, source: str, out: str, max_f
     return supports.withColumn("lines_seen", F.lit(int(seen)).cast("long"))
 
 
+def _last_refresh(spark: SparkSession, out: str) -> int:
+    """The last micro-batch whose rules are complete, -1 before the first."""
+    log = f"{out}/refreshed"
+    if not path_exists(spark, log):
+        return -1
+    last = spark.read.schema("batch_id long").parquet(log).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def current_rules(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete rule table that ``stream_rules_refresh`` wrote under ``out``."""
+    return spark.read.parquet(f"{out}/rules/v={_last_refresh(spark, out)}")
+
+
 def stream_rules_refresh(
     spark: SparkSession,
     source: str,
@@ -159,21 +174,24 @@ def stream_rules_refresh(
     """Keep the till rules current: each micro-batch lands its lines, then the rules are re-derived.
 
     Lines land in ``out/lines/batch_id=<n>`` (overwrite per batch, so replays
-    are idempotent); the rule table ``out/rules`` is replaced as a whole from
-    all landed lines after every batch, so rules that stopped holding
-    disappear.  Returns the final rule table.
+    are idempotent).  After every batch the rules of all landed lines are
+    written as a new version ``out/rules/v=<n>`` and then named in
+    ``out/refreshed``, so readers of ``current_rules`` see a whole table at any
+    time and rules that stopped holding disappear.  Returns the final rules.
     """
     landed = f"{out}/lines"
-    rules_path = f"{out}/rules"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= _last_refresh(spark, out):
+            return  # a replay of a batch whose rules are complete
         batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
         rows = spark.read.parquet(landed).select(*LINE_COLUMNS)
         baskets = baskets_from_till_rows(rows)
         n = rows.select("txn_id").distinct().count()
         result = frequent_itemsets(baskets.select("items"), relative_threshold(n, fraction))
         rules = association_rules(result.itemsets, n=n, min_confidence=min_confidence).select(*RULE_COLUMNS)
-        rules.write.mode("overwrite").parquet(rules_path)
+        rules.write.mode("overwrite").parquet(f"{out}/rules/v={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/refreshed")
 
     _run(till_stream(spark, source, schema, max_files), sink, f"{out}/checkpoint", "rules_refresh")
-    return spark.read.parquet(rules_path)
+    return current_rules(spark, out)

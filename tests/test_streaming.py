@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from basketry.streaming.supports import stream_daily_item_support, stream_item_support
+from basketry.streaming.supports import stream_daily_item_support, stream_item_support, stream_rules_refresh
 
 SCHEMA = ("txn_id long, line_no int, store_id int, card_id long, sku string, label string, qty int, "
           "unit_price_cents int, status string, sold_at timestamp, loaded_at timestamp")
@@ -38,3 +38,22 @@ def test_daily_support_drops_late_lines(spark, scratch):
     frame.coalesce(1).write.parquet(f"{source}/batch=1")
     got = {(r["day"], r["sku"]): r["support"] for r in stream_daily_item_support(spark, source, out, frame.schema).collect()}
     assert got == {(dt.date(2025, 5, 1), "a"): 1, (dt.date(2025, 5, 2), "a"): 1}
+
+
+def test_refreshed_rules_follow_all_lines_and_survive_a_restart(spark, scratch):
+    day = dt.datetime(2025, 5, 1, 12, 0)
+    first = [_line(t, n, sku, "sale", day, day) for t in (1, 2) for n, sku in enumerate("ab", 1)]
+    second = [_line(t, 1, "a", "sale", day, day) for t in (3, 4, 5, 6)]
+    source, out = f"{scratch}/in", f"{scratch}/out"
+
+    def refreshed():
+        rules = stream_rules_refresh(spark, source, out, frame.schema, fraction=0.3)
+        return {(tuple(r["antecedent"]), r["consequent"]): (r["support"], r["confidence"]) for r in rules.collect()}
+
+    frame = spark.createDataFrame(first, SCHEMA)
+    frame.coalesce(1).write.parquet(f"{source}/batch=1")
+    assert refreshed() == {((), "a"): (2, 1.0), ((), "b"): (2, 1.0), (("a",), "b"): (2, 1.0), (("b",), "a"): (2, 1.0)}
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.parquet(f"{source}/batch=2")
+    expected = {((), "a"): (6, 1.0), (("b",), "a"): (2, 1.0)}
+    assert refreshed() == expected
+    assert refreshed() == expected  # nothing new arrived
