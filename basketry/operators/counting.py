@@ -22,6 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _next_choice(rows: DataFrame, keep: Sequence[str], still_needed: int) -> DataFrame:
+    """One row per item ``_x`` of ``_basket`` that may be chosen next, at position ``_q``.
+
+    ``_basket`` becomes the items after the chosen one; at least ``still_needed`` of them are left.
+    """
+    room = F.size("_basket") - F.lit(still_needed)
+    chosen = rows.where(room > 0).select(
+        *keep, "_basket", F.posexplode(F.slice("_basket", F.lit(1), room)).alias("_q", "_x")
+    )
+    return chosen.withColumn("_basket", F.slice("_basket", F.col("_q") + 2, F.size("_basket")))
+
+
 def k_subsets(
     baskets: DataFrame,
     k: int,
@@ -48,22 +60,12 @@ def k_subsets(
         *keep,
         F.col(items).alias("_basket"),
         F.array().cast(f"array<{element}>").alias("_prefix"),
-        F.lit(-1).alias("_last"),
     ).where(F.size("_basket") >= k)
     for step in range(1, k + 1):
-        still_needed = k - step
-        room = F.greatest(F.size("_basket") - F.col("_last") - 1 - F.lit(still_needed), F.lit(0))
-        rows = rows.select(
+        rows = _next_choice(rows, [*keep, "_prefix"], k - step).select(
             *keep,
-            "_basket",
-            "_prefix",
-            "_last",
-            F.posexplode(F.slice("_basket", F.col("_last") + 2, room)).alias("_q", "_x"),
-        ).select(
-            *keep,
-            "_basket",
+            *(["_basket"] if step < k else []),
             F.concat("_prefix", F.array("_x")).alias("_prefix"),
-            (F.col("_last") + 1 + F.col("_q")).alias("_last"),
         )
         if prefixes and step < k and step in prefixes:
             allowed = prefixes[step].select(*prefix_key, F.col("items").alias("_prefix"))
@@ -71,6 +73,49 @@ def k_subsets(
     return rows.select(*keep, F.col("_prefix").alias(out))
 
 
+def k_multisets(
+    baskets: DataFrame, k: int, items: str = "items", weight: str = "weight", keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per distinct multiset of k items of each basket with repeated items.
+
+    ``weight`` is multiplied by the number of position choices that give the
+    multiset, so ``a,a,a,b`` of weight 1 gives ``[a,a]`` with 3 and ``[a,b]`` with
+    3.  Sums per multiset equal those over :func:`k_subsets`, whose rows multiply
+    with every repeat.  Items must be sorted.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    element = baskets.schema[items].dataType.elementType.simpleString()
+    marked = F.transform(
+        items,
+        lambda x, at: F.struct(
+            x.alias("item"),
+            (at + 2 - F.array_position(items, x)).alias("nth"),
+            F.size(F.filter(items, lambda y: y == x)).alias("copies"),
+        ),
+    )
+    rows = baskets.where(F.size(items) >= k).select(
+        *keep,
+        F.col(weight).cast("long").alias("_weight"),
+        marked.alias("_basket"),
+        F.array().cast(f"array<{element}>").alias("_prefix"),
+    )
+    for step in range(1, k + 1):
+        # Of equal items the first ones are taken: a later copy only right after the one before it.
+        # C(copies, nth) = C(copies, nth - 1) * (copies - nth + 1) / nth; the division is exact.
+        rows = (
+            _next_choice(rows, [*keep, "_weight", "_prefix"], k - step)
+            .where((F.col("_q") == 0) | (F.col("_x.nth") == 1))
+            .select(
+                *keep,
+                F.expr("_weight * (_x.copies - _x.nth + 1) div _x.nth").alias("_weight"),
+                *(["_basket"] if step < k else []),
+                F.concat("_prefix", F.array("_x.item")).alias("_prefix"),
+            )
+        )
+    return rows.select(*keep, F.col("_weight").alias(weight), F.col("_prefix").alias("items"))
+
+
 def subsets_emitted(items: str, k: int) -> Column:
     """C(n, k) for the item count n of each basket, in exact long arithmetic."""
     n = f"size(`{items}`)"

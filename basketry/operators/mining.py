@@ -15,7 +15,8 @@ Thresholds may differ per group (per region, per saved run, per month): every
 basket row carries its group's threshold, so counting and filtering need no
 extra join.  With distinct items (the default) support is anti-monotone, so
 subsets are generated only along frequent prefixes; with repeated items kept
-that does not hold and every subset of the trimmed baskets is counted.
+that does not hold and every multiset of the trimmed baskets is counted, once
+a basket, with the number of position choices that give it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.baskets import canonical_baskets, collapse_baskets, drop_short_baskets, trim_baskets
 from basketry.operators.candidates import candidate_join, candidate_prune, pair_bucket, prefix_tables
-from basketry.operators.counting import item_support, k_subsets, surviving_items
+from basketry.operators.counting import item_support, k_multisets, k_subsets, surviving_items
 from basketry.session import materialize
 
 THRESHOLD = "_threshold"
@@ -71,15 +72,19 @@ def _count_level(
     prefixes: dict | None,
     candidates: DataFrame | None,
     hash_buckets: int | None,
+    repeats: bool,
 ) -> DataFrame:
-    subsets = k_subsets(
-        baskets,
-        size,
-        items="items",
-        keep=[*group_cols, "weight", THRESHOLD],
-        prefixes=prefixes,
-        prefix_key=group_cols,
-    )
+    if repeats:
+        subsets = k_multisets(baskets, size, keep=[*group_cols, THRESHOLD])
+    else:
+        subsets = k_subsets(
+            baskets,
+            size,
+            items="items",
+            keep=[*group_cols, "weight", THRESHOLD],
+            prefixes=prefixes,
+            prefix_key=group_cols,
+        )
     if candidates is not None:
         subsets = subsets.join(candidates, [*group_cols, "items"], "left_semi")
     if hash_buckets and size == 2:
@@ -163,7 +168,7 @@ def frequent_itemsets(
                 )
                 prefixes = prefix_tables(candidates, size, "items", group_cols)
         level_sets = materialize(
-            _count_level(current, size, group_cols, prefixes, candidates, hash_buckets)
+            _count_level(current, size, group_cols, prefixes, candidates, hash_buckets, duplicates == "keep")
         )
         level = Level(size, level_sets, current, level_sets.isEmpty())
         levels.append(level)

@@ -330,20 +330,14 @@ def itemsets_candidate_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _itemsets(spark, tables_dir, use_candidates=True, hash_buckets=HASH_BUCKETS)
 
 
-KEEP_REPEATS_MAX_LENGTH = 3
+def itemsets_keep_repeats(spark: SparkSession, tables_dir: str, fraction: float = 0.05) -> DataFrame:
+    """Frequent label multisets of every size with repeated labels kept: every choice of positions counts.
 
-
-def itemsets_keep_repeats(
-    spark: SparkSession, tables_dir: str, max_length: int = KEEP_REPEATS_MAX_LENGTH
-) -> DataFrame:
-    """Frequent label multisets with repeated labels kept: every choice of positions counts.
-
-    Occurrence counts are not anti-monotone, so no prefix can be pruned and the
-    baskets are only trimmed level by level.  On lines that repeat labels the
-    frequent multisets multiply with every level, so the default length cap
-    is 3; pass a larger ``max_length`` where the data allows it.
+    The threshold is ceil(N * fraction) of all lines.  Occurrence counts are not
+    anti-monotone, so the multisets of one long line of popular labels multiply
+    with every size; a lower fraction needs shorter lines.
     """
-    return _itemsets(spark, tables_dir, duplicates="keep", max_length=max_length)
+    return _itemsets(spark, tables_dir, min_support=fraction, duplicates="keep")
 
 
 def rules_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

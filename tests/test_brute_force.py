@@ -101,6 +101,36 @@ def test_region_rules(spark, tables):
     assert got == expected
 
 
+def multisets(copies, size):
+    """(multiset, number of position choices) of ``size`` items of a basket given as (item, copies)."""
+    if size == 0:
+        yield (), 1
+    elif copies and sum(c for _, c in copies) >= size:
+        (item, most), rest = copies[0], copies[1:]
+        for taken in range(min(most, size), -1, -1):
+            for others, choices in multisets(rest, size - taken):
+                yield (item,) * taken + others, choices * math.comb(most, taken)
+
+
+def test_itemsets_with_repeats_at_every_size(spark, tables):
+    lines = [r[2] for r in _duck(tables, basket_files_sql.ENCODED_LINES_SQL)]
+    threshold = math.ceil(len(lines) * 0.05)
+    expected, frequent = {}, {(i,) for line in lines for i in line}
+    for size in range(1, 16):
+        keep, counts = {i for s in frequent for i in s}, Counter()
+        lines = [[i for i in line if i in keep] for line in lines]
+        for line in lines:
+            for found, choices in multisets(sorted(Counter(line).items()), size):
+                counts[found] += choices
+        frequent = {s: c for s, c in counts.items() if c >= threshold}
+        expected |= frequent
+    labels = {item: i for item, i, *_ in _duck(tables, basket_files_sql.ITEM_DICTIONARY_SQL)}
+    got = {tuple(sorted(labels[i] for i in r["items"])): r["support"]
+           for r in basket_files.itemsets_keep_repeats(spark, tables).collect()}
+    assert max(map(len, got)) > 3
+    assert got == expected
+
+
 def test_card_history_itemsets(spark, tables):
     query = "WITH " + till_receipts_sql.CLEAN_LINES + """
     SELECT card_id, list(DISTINCT sku) FROM clean
