@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training-text pipeline in order.
 
 Each stage takes the documents that its predecessor kept and returns documents
-with the same columns; the last one returns their tokens.  ``run`` writes every
+with the same columns; the last one returns their tokens.  Rows without text or
+without doc_id pass every stage, and so do rows given twice.  ``run`` writes every
 stage's result to the session's shared folder, so a lost executor costs one stage
 at most.
 """
@@ -39,8 +40,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep one document, that with the smallest doc_id, of each group of near duplicates.
+
+    Rows that share a doc_id are one document; it stays if one of its texts is the first of a group.
+    """
+    leads = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+    others = leads.where(~F.col("first")).select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
