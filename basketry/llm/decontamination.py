@@ -1,9 +1,11 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, other words are lower-cased.  Windows of template words are joined
+placeholders, other words are case-folded.  Windows of template words are joined
 by hash; a match counts when the values behind the placeholders correspond one to
-one, as they do when a question is reissued with new values.
+one, as they do when a question is reissued with new values.  Capitals tell names
+from other words only in ordinary prose, so every window is also compared without
+name placeholders: that finds repeats in headlines, capitals or small letters.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.ragged import IS_SYMBOL, LOWER, byte_slices, split_words, text_bytes, window_hashes
+from basketry.llm.ragged import IS_SYMBOL, byte_slices, split_words, text_bytes, window_hashes
 
 WINDOW = 13
 FILTER_BITS = 22
@@ -32,14 +34,24 @@ _STOP = np.isin(_CODES, [10, 33, 46, 58, 63])  # a word after a line end or ! .
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 
-def _template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word, lower-case word hash and word offsets of the texts of a column."""
+def _case_folded(column: pa.Array) -> pa.Array:
+    """The texts without differences of case, in any script; bytes that are not UTF-8 stay as they are."""
+    data, offsets = text_bytes(column)
+    raw = data.tobytes()
+    texts = [
+        raw[start:end].decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())
+    ]
+    return pa.array(texts, pa.large_binary()).view(pa.large_string())
+
+
+def _template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word, the same without names, case-folded word hash and word offsets of the texts of a column."""
     words = split_words(column, breaks=IS_SYMBOL)
     raw = words.data
-    words.data = LOWER[raw]
-    plain = words.hashes()
+    plain = split_words(_case_folded(column), breaks=IS_SYMBOL).hashes()  # folding keeps the symbols between words
     units = split_words(pa.array([" ".join(UNITS)])).hashes()
-    template = plain.copy()
+    template, nameless = plain.copy(), plain.copy()
     if len(plain):
         digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
         stops = np.concatenate([[0], np.cumsum(_STOP[raw])])
@@ -49,9 +61,11 @@ def _template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         after = raw[np.minimum(words.starts + 1, len(raw) - 1)]
         accented = (raw[words.starts] == 0xC3) & (after >= 0x80) & (after <= 0x9E)
         template[(_UPPER[raw[words.starts]] | accented) & ~begins] = NAME
-        template[np.isin(plain, units)] = UNIT
-        template[digits[words.ends] > digits[words.starts]] = NUMBER
-    return template, plain, words.first
+        is_unit, is_number = np.isin(plain, units), digits[words.ends] > digits[words.starts]
+        for values in (template, nameless):
+            values[is_unit] = UNIT
+            values[is_number] = NUMBER
+    return template, nameless, plain, words.first
 
 
 def _windows(template: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,14 +86,14 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Returns item_id, size, hash, template and words (hashes).  An item's first
     word begins a sentence there but may not in a document, so windows that
-    begin with a capitalised first word are given as word and as name.  Items
-    without words, null ones too, have no windows.
+    begin with a capitalised first word are given as word and as name.  All windows
+    are also given without names.  Items without words, null ones too, have no windows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
             texts = batch.column("text")
-            template, plain, first = _template(texts)
+            template, nameless, plain, first = _template(texts)
             data, _ = text_bytes(texts)
             starts_upper = np.zeros(len(template), bool)
             spans = split_words(texts, breaks=IS_SYMBOL).starts
@@ -88,7 +102,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             as_name = np.where(starts_upper, NAME, template)
             lengths = np.minimum(np.diff(first), window)
             for size in np.unique(lengths[lengths > 0]):
-                for values in (template, as_name):
+                for values in (template, as_name, nameless):
                     starts, hashes = _windows(values, first, int(size))
                     text = np.searchsorted(first, starts, side="right") - 1
                     fits = lengths[text] == size
@@ -138,9 +152,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
-            template, plain, first = _template(batch.column("text"))
+            template, nameless, plain, first = _template(batch.column("text"))
             for size in sizes:
                 starts, hashes = _windows(template, first, size)
+                _, others = _windows(nameless, first, size)
+                new = others != hashes
+                starts, hashes = np.concatenate([starts, starts[new]]), np.concatenate([hashes, others[new]])
                 found = flags[hashes >> np.uint64(64 - FILTER_BITS)]
                 starts, hashes = starts[found], hashes[found]
                 text = np.searchsorted(first, starts, side="right") - 1

@@ -151,6 +151,29 @@ def test_reissued_questions_need_consistent_values(spark):
     assert sorted((r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()) == [(1, 1, False), (2, 1, True)]
 
 
+def test_benchmark_items_are_found_in_any_case(spark):
+    items = [
+        (1, "The ferry from Århus passes the old lighthouse twice before Zoë and Straußmann count 12 gulls on the pier"),
+        (2, "Which river runs through Łódź"),
+    ]
+    rows = [
+        (1, f"NOTICE {items[0][1].upper()} END"),
+        (2, f"see {items[0][1].lower()}"),
+        (3, f"Quiz: {items[1][1].title()}?"),
+        (4, items[0][1].upper().replace("12", "31")),
+        (5, "THE FERRY FROM ÅRHUS PASSES NOBODY AND NO LIGHTHOUSE EITHER BEFORE ZOË AND STRAUSSMANN COUNT THEIR MONEY"),
+    ]
+    found = decontamination.contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()) == [
+        (1, 1, True),
+        (2, 1, True),
+        (3, 2, True),
+        (4, 1, False),
+    ]
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, "x" * (i * 37 % 501)) for i in range(3000)]
     slotted = sharding.in_slots(spark.createDataFrame(rows, "doc_id long, text string"))
