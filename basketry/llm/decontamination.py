@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, other words are case-folded.  Windows of template words are joined
-by hash; a match counts when the values behind the placeholders correspond one to
-one, as they do when a question is reissued with new values.  Capitals tell names
+by hash; a match counts when equal values behind the placeholders stay equal, as they
+do when a question is reissued with new values.  Capitals tell names
 from other words only in ordinary prose, so every window is also compared without
 name placeholders: that finds repeats in headlines, capitals or small letters.
 """
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.ragged import IS_SYMBOL, byte_slices, split_words, text_bytes, window_hashes
+from basketry.llm.ragged import IS_BREAK, IS_SYMBOL, Words, byte_slices, split_words, text_bytes, window_hashes
 
 WINDOW = 13
 FILTER_BITS = 22
@@ -76,6 +76,21 @@ def _windows(template: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nda
     return starts, hashes[starts]
 
 
+def _gaps(column: pa.Array) -> np.ndarray:
+    """A hash of the symbols, white space aside, between each word and the next."""
+    words = split_words(column, breaks=IS_SYMBOL)
+    mark = IS_SYMBOL[words.data] & ~IS_BREAK[words.data]
+    place = np.concatenate([[0], np.cumsum(mark)])
+    # Between words of two texts the span may be anything; no window holds it.
+    return Words(words.data[mark], place[words.ends[:-1]], place[words.starts[1:]], words.first).hashes()
+
+
+def _marks(gaps: np.ndarray, starts: np.ndarray, size: int) -> pa.Array:
+    """A hash of the symbols between the words of each window."""
+    hashes = window_hashes(gaps, size - 1)[starts] if size > 1 else np.zeros(len(starts), np.uint64)
+    return pa.array(hashes.view(np.int64))
+
+
 def _lists(starts: np.ndarray, size: int, values: np.ndarray) -> pa.ListArray:
     ends = np.arange(len(starts) + 1, dtype=np.int32) * size
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[starts[:, None] + np.arange(size)].ravel().view(np.int64)))
@@ -84,7 +99,8 @@ def _lists(starts: np.ndarray, size: int, values: np.ndarray) -> pa.ListArray:
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Template windows of benchmark items; a shorter item is one window of all its words.
 
-    Returns item_id, size, hash, template and words (hashes).  An item's first
+    Returns item_id, size, hash, template and words (hashes), marks (a hash of the
+    symbols between the words) and whole, true for windows of all words.  An item's first
     word begins a sentence there but may not in a document, so windows that
     begin with a capitalised first word are given as word and as name.  All windows
     are also given without names.  Items without words, null ones too, have no windows.
@@ -94,6 +110,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in byte_slices(batches):
             texts = batch.column("text")
             template, nameless, plain, first = _template(texts)
+            gaps = _gaps(texts)
             data, _ = text_bytes(texts)
             starts_upper = np.zeros(len(template), bool)
             spans = split_words(texts, breaks=IS_SYMBOL).starts
@@ -116,12 +133,14 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                             pa.array(hashes.view(np.int64)),
                             _lists(starts, int(size), values),
                             _lists(starts, int(size), plain),
+                            _marks(gaps, starts, int(size)),
+                            pa.array(np.diff(first)[text] == size),
                         ],
-                        names=["item_id", "size", "hash", "template", "words"],
+                        names=["item_id", "size", "hash", "template", "words", "marks", "whole"],
                     )
 
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        cut, "item_id long, size int, hash long, template array<long>, words array<long>"
+        cut, "item_id long, size int, hash long, template array<long>, words array<long>, marks long, whole boolean"
     )
 
 
@@ -141,18 +160,23 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     """Find the benchmark items that documents repeat, with the same or with new values.
 
     A document and an item match when they share a template window of ``window``
-    words (of the whole item, if shorter) whose slot values correspond one to one;
-    windows with more slots than words must agree in every value.  Returns one row
+    words (of the whole item, if shorter) and equal slot values of the item are equal
+    in the document too.  Where slots outnumber the words around them, the window must
+    be the whole item, with a word of its own and the same symbols between its words,
+    or agree in every value.  Returns one row
     per match: doc_id, item_id, n_windows, first_word (number of the first matched
     word in the document) and verbatim, true if every matched window has the same
     values.  Rows without text or id match nothing; repeated rows count once.
     """
-    items = benchmark_windows(benchmark.where("item_id IS NOT NULL"), window).dropDuplicates(["item_id", "hash", "words"])
+    items = benchmark_windows(benchmark.where("item_id IS NOT NULL"), window).dropDuplicates(
+        ["item_id", "hash", "words", "marks"]
+    )
     flags, sizes = _hash_filter(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches):
             template, nameless, plain, first = _template(batch.column("text"))
+            gaps = _gaps(batch.column("text"))
             for size in sizes:
                 starts, hashes = _windows(template, first, size)
                 _, others = _windows(nameless, first, size)
@@ -168,12 +192,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
                         pa.array(np.full(len(starts), size, np.int32)),
                         pa.array(hashes.view(np.int64)),
                         _lists(starts, size, plain),
+                        _marks(gaps, starts, size),
                     ],
-                    names=["doc_id", "at", "size", "hash", "found"],
+                    names=["doc_id", "at", "size", "hash", "found", "found_marks"],
                 )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    windows = texts.mapInArrow(search, "doc_id long, at long, size int, hash long, found array<long>")
+    windows = texts.mapInArrow(search, "doc_id long, at long, size int, hash long, found array<long>, found_marks long")
     matches = windows.join(items, ["size", "hash"])
 
     # Placeholders are the template words 1, 2 and 3.
@@ -184,14 +209,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
         for pick in (
             lambda x: F.struct(x["template"], x["words"], x["found"]),
             lambda x: F.struct(x["template"], x["words"]),
-            lambda x: F.struct(x["template"], x["found"]),
         )
     ]
     same = F.col("words") == F.col("found")
-    one_to_one = (kinds[0] == kinds[1]) & (kinds[0] == kinds[2]) & (F.size("_slots") * 2 <= F.col("size"))
+    whole = F.col("whole") & (F.size("_slots") < F.col("size")) & (F.col("marks") == F.col("found_marks"))
+    reissued = (kinds[0] == kinds[1]) & ((F.size("_slots") * 2 <= F.col("size")) | whole)
     return (
         matches.withColumn("_same", same)
-        .where(same | one_to_one)
+        .where(same | reissued)
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("at").alias("n_windows"), F.min("at").alias("first_word"), F.min("_same").alias("verbatim"))
     )

@@ -174,6 +174,27 @@ def test_benchmark_items_are_found_in_any_case(spark):
     ]
 
 
+def test_new_values_may_coincide_and_outnumber_the_words(spark):
+    items = [
+        (1, "A baker sells 3 loaves before lunch and 5 loaves after it on every market day"),
+        (2, "Compute 12 + 35 - 7"),
+        (3, "Add 4 and 4"),
+        (4, "17 + 25"),
+    ]
+    rows = [
+        (1, items[0][1].replace("3", "4").replace("5", "4")),
+        (2, "Homework: compute 8 + 21 - 6."),
+        (3, "We compute 8, 21, 6 and so on"),
+        (4, "First add 5 and 6"),
+        (5, "Then add 9 and 9"),
+        (6, "The board says 18 + 26"),
+    ]
+    found = decontamination.contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (5, 3)]
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, "x" * (i * 37 % 501)) for i in range(3000)]
     slotted = sharding.in_slots(spark.createDataFrame(rows, "doc_id long, text string"))
