@@ -61,12 +61,33 @@ def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
     return list(kept.values())
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400) -> np.ndarray:
+def bucket_shares(documents: DataFrame) -> np.ndarray:
+    """The share of all documents that hold a word of each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(WIDTH + 1, np.int64)  # the last place counts the documents
+        for batch in byte_slices(batches):
+            texts, buckets = _buckets(batch.column("text"))
+            seen[:-1] += np.bincount(np.unique(texts * WIDTH + buckets) % WIDTH, minlength=WIDTH)
+            seen[-1] += batch.num_rows
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["bucket", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(WIDTH + 1)
+    total[counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
+    return total[:-1] / max(total[-1], 1)
+
+
+def fit(
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], shares: np.ndarray, prior: float, steps: int = 400
+) -> np.ndarray:
     """Weights of a linear classifier over buckets; the last one is the bias.
 
-    Keeps the buckets that are more frequent in positive than in unlabelled texts
-    by ``LEAST_CONTRAST`` standard errors, the clearest ``MAX_FEATURES`` of them,
-    and runs Adam on the corrected risk.
+    Keeps the buckets that are more frequent in positive texts than in all text,
+    where ``shares`` gives their frequency, by ``LEAST_CONTRAST`` standard errors,
+    the clearest ``MAX_FEATURES`` of them, and runs Adam on the corrected risk.
+    Errors are those of a sample as large as ``unlabelled``.
     """
     weights = np.zeros(WIDTH + 1)
     weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
@@ -74,7 +95,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         return weights
     n_pos, n_unl = len(positive), len(unlabelled)
     seen_pos = np.bincount(np.concatenate(positive), minlength=WIDTH)
-    seen_unl = np.bincount(np.concatenate(unlabelled), minlength=WIDTH)
+    seen_unl = shares * n_unl
     both = (seen_pos + seen_unl + 1) / (n_pos + n_unl + 2)
     contrast = (seen_pos / n_pos - seen_unl / n_unl) / np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_unl))
     chosen = np.argsort(-contrast, kind="stable")[:MAX_FEATURES]
@@ -113,8 +134,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 def learn(documents: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
     """Fit weights from ``documents`` and the doc_ids in ``toxic``, its confirmed toxic part.
 
-    At most ``MAX_POSITIVE`` toxic and ``MAX_UNLABELLED`` other texts are used,
-    picked by a hash of doc_id; ``prior`` is the share of toxic text in all text.
+    Word frequencies are those of all documents.  The weights are fitted to at most
+    ``MAX_POSITIVE`` toxic and ``MAX_UNLABELLED`` other texts, picked by a hash of
+    doc_id; ``prior`` is the share of toxic text in all text.
     """
     def picked(ids: DataFrame, most: int, kind: int) -> DataFrame:
         return ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("_toxic", F.lit(kind))
@@ -125,7 +147,7 @@ def learn(documents: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
     lists = [np.asarray(x.values) for x in rows.column("buckets")]
     kinds = rows.column("_toxic").to_pylist()
     positive, unlabelled = (without_copies([x for x, k in zip(lists, kinds) if k == kind]) for kind in (1, 0))
-    return fit(positive, unlabelled, prior)
+    return fit(positive, unlabelled, bucket_shares(documents), prior)
 
 
 def _scores(column: pa.Array, table: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ from basketry.llm import (
     sharding,
     substring_dedup,
     token_counts,
+    toxicity,
 )
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,6 +230,17 @@ def test_neighbours_have_high_recall(spark):
     assert set(got) == set(range(0, 1500, 20)) and hits >= 0.9 * 10 * 75
 
 
+def test_word_frequencies_cover_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_UNLABELLED", 50)
+    rows = [(i, f"plain words number{i} " + ("grumble" if i < 40 else "")) for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda positive, unlabelled, shares, prior: seen.append((len(unlabelled), shares)))
+    toxicity.learn(documents, documents.where("doc_id < 20"), 0.02)
+    buckets = toxicity._buckets(pa.array(["plain grumble"]))[1]
+    assert seen[0][0] <= 50 and seen[0][1][buckets].tolist() == [1.0, 0.02]
+
+
 @pytest.mark.parametrize(("query", "label"), [(queries.document_toxicity, "toxic"), (queries.document_quality, "quality")])
 def test_held_out_labels_are_predicted(spark, data_root, query, label):
     tables = os.path.join(data_root, "sf0.01")
