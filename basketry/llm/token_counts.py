@@ -88,6 +88,9 @@ class MergeRules:
             owner = np.repeat(np.arange(len(active)), lengths)
             chosen = np.flatnonzero(ranks == lowest[owner])
             chosen = chosen[self._apart(chosen, owner)]
+            leftmost = np.ones(len(chosen), bool)
+            leftmost[1:] = owner[chosen[1:]] != owner[chosen[:-1]]
+            chosen = chosen[leftmost | ~self.one_by_one[ranks[chosen]]]
             symbols[chosen] = self.joined[ranks[chosen]]
             keep = np.ones(len(symbols), bool)
             keep[chosen + 1] = False

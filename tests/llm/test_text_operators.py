@@ -4,6 +4,7 @@ All texts written here are made up for the tests.
 """
 
 import collections
+import json
 import os
 import random
 import re
@@ -71,6 +72,19 @@ def test_token_counts_equal_the_library(documents, nothing, texts, tokenizer_dir
     assert token_counts.token_counts(nothing, path).collect() == []
 
 
+def test_merges_that_overtake_equal_pairs_apply_from_the_left(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = json.load(file)
+    ids = spec["model"]["vocab"]
+    ids |= {token: len(ids) + i for i, token in enumerate(["qz", "qzq", "qzqz"]) if token not in ids}
+    spec["model"]["merges"] = [["qz", "q"], ["q", "z"], ["qz", "qz"]]
+    definition = json.dumps(spec)
+    library = Tokenizer.from_str(definition)
+    words = ["qzqzx", "qzqzqzqzx", "qzx", "zqqzqx"]
+    expected = [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+    assert token_counts.MergeRules(definition).count([w.encode() for w in words]) == expected
+
+
 def test_pieces_equal_the_library_and_decode(documents, nothing, texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
