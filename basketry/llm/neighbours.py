@@ -22,6 +22,7 @@ LEAF = 64
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 65_536
 LEAVES_AT_ONCE = 16
+NO_ID = np.iinfo(np.int64).max
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -64,10 +65,36 @@ class ProjectedTree:
         return total
 
 
+class EqualVectors:
+    """The distinct vectors of a table and the ids that share each, smallest first."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        _, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        order = np.lexsort((ids, group.ravel()))
+        self.ids = ids[order]
+        self.vectors = vectors[first]
+        self.sizes = np.bincount(group.ravel(), minlength=len(first))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.copies = int(np.unique(ids, return_counts=True)[1].max())
+        self.smallest = self.ids[self.starts]
+        others = np.where(self.ids == np.repeat(self.smallest, self.sizes), NO_ID, self.ids)
+        self.second = np.minimum.reduceat(others, self.starts)
+
+    def smallest_but(self, own: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The smallest id of each vector other than ``own``, NO_ID if there is none."""
+        return np.where(self.smallest[rows] == own, self.second[rows], self.smallest[rows])
+
+
 def search(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, certainty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector row, inner product) of up to ``k`` neighbours of each query, its own id left out."""
+    """(query row, id, inner product) of the neighbours of each query, its own id left out.
+
+    There are ``k`` or a few more for each query if the table has as many; of
+    equally near ones those with the smallest ids are among them.
+    """
+    table = EqualVectors(ids, vectors)
+    vectors = table.vectors
     tree = ProjectedTree(vectors)
     bounds = tree.leaf_distances(queries)
     order = np.argsort(bounds, axis=1, kind="stable")
@@ -87,10 +114,15 @@ def search(
             who, at = which[cuts[leaf] : cuts[leaf + 1]], slot[cuts[leaf] : cuts[leaf + 1]]
             if len(who):
                 products = queries[active[who]] @ vectors[members].T
-                products[query_ids[active[who]][:, None] == ids[members]] = -np.inf
+                products[table.smallest_but(query_ids[active[who]][:, None], members) == NO_ID] = -np.inf
                 columns = k + at[:, None] * LEAF + np.arange(len(members))
                 score[who[:, None], columns], found[who[:, None], columns] = products, members
         top = np.argpartition(-score, k - 1, axis=1)[:, :k]
+        kth = np.take_along_axis(score, top, axis=1).min(axis=1)
+        tied = np.flatnonzero(np.isfinite(kth) & ((score >= kth[:, None]).sum(axis=1) > k))
+        if len(tied):
+            names = table.smallest_but(query_ids[active[tied]][:, None], found[tied])
+            top[tied] = np.lexsort((names, -score[tied]), axis=1)[:, :k]
         best[active] = np.take_along_axis(score, top, axis=1)
         rows[active] = np.take_along_axis(found, top, axis=1)
         following = start + LEAVES_AT_ONCE
@@ -103,8 +135,22 @@ def search(
         active = active[~done]
         if not len(active):
             break
-    query, place = np.nonzero(np.isfinite(best))
-    return query, rows[query, place], best[query, place]
+    known = np.isfinite(best)
+    for place in range(k):  # summed in one order, so that equal vectors score the same in every block
+        best[:, place] = np.where(known[:, place], (queries * vectors[rows[:, place]]).sum(axis=1), -np.inf)
+    order = np.argsort(-best, axis=1, kind="stable")
+    best, rows = np.take_along_axis(best, order, axis=1), np.take_along_axis(rows, order, axis=1)
+    sizes = np.where(np.isfinite(best), table.sizes[rows], 0)
+    nearer = np.cumsum(sizes, axis=1) - sizes
+    equal = np.zeros(best.shape, bool)
+    equal[:, 1:] = best[:, 1:] == best[:, :-1]
+    nearer = np.maximum.accumulate(np.where(equal, 0, nearer), axis=1)
+    taken = np.clip(k + table.copies - nearer, 0, sizes).ravel()
+    query = np.repeat(np.arange(len(queries)), taken.reshape(best.shape).sum(axis=1))
+    step = np.arange(len(query)) - np.repeat(np.cumsum(taken) - taken, taken)
+    neighbour = table.ids[np.repeat(table.starts[rows].ravel(), taken) + step]
+    other = neighbour != query_ids[query]
+    return query[other], neighbour[other], np.repeat(best.ravel(), taken)[other]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -147,8 +193,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, certainty: floa
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
         width = left.column("width")[0].as_py()
         ids, query_ids = (t.column("vec_id").to_numpy() for t in (left, right))
-        query, row, score = search(ids, matrix(left, width), query_ids, matrix(right, width), k, certainty)
-        return pa.table([query_ids[query], ids[row], score], names=names)
+        query, neighbour, score = search(ids, matrix(left, width), query_ids, matrix(right, width), k, certainty)
+        return pa.table([query_ids[query], neighbour, score], names=names)
 
     keys = ["block", "query_block", "width"]
     found = (

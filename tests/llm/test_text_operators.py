@@ -244,6 +244,18 @@ def test_neighbours_have_high_recall(spark):
     assert set(got) == set(range(0, 1500, 20)) and hits >= 0.9 * 10 * 75
 
 
+def test_equally_near_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    common, others = rng.standard_normal(16), rng.standard_normal((900, 16)) / 10
+    rows = [(i * 7919 % 3001, common.tolist()) for i in range(1, 2001)] + [(5000 + i, v.tolist()) for i, v in enumerate(others)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    ids = sorted(i for i, _ in rows if i < 5000)
+    asked = [ids[3], ids[-1]]
+    found = neighbours.nearest(table, table.where(table.vec_id.isin(asked)), k=10).orderBy("query_id", "rank").collect()
+    for own in asked:
+        assert [r["vec_id"] for r in found if r["query_id"] == own] == [i for i in ids if i != own][:10]
+
+
 def test_word_frequencies_cover_all_documents(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_UNLABELLED", 50)
     rows = [(i, f"plain words number{i} " + ("grumble" if i < 40 else "")) for i in range(2000)]
