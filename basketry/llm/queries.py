@@ -8,7 +8,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, line_dedup, near_duplicates, neighbours, pieces, quality, sharding, substring_dedup, token_counts, toxicity
+from basketry.llm import (
+    decontamination,
+    filter_audit,
+    html_text,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    pieces,
+    quality,
+    sharding,
+    source_divergence,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from basketry.llm.storage import saved
 from basketry.session import work_path
 from basketry.sources.tables import read_table
@@ -125,3 +139,20 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Digest of every document after removing passages of 20 words and more that occurred earlier."""
     kept = substring_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extracted(read_table(spark, tables_dir, "pages"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order of the filters."""
+    return filter_audit.filter_interactions(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    )
+
+
+def vocabulary_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of terms, and in which terms."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))

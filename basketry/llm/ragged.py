@@ -76,6 +76,23 @@ class Words:
         spans = (total[self.ends] - total[self.starts]) * inverse[self.starts]
         return mix(spans + (self.ends - self.starts).astype(np.uint64))
 
+    def texts(self) -> np.ndarray:
+        """The number of the text that each word stands in."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def encoded(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's position in the list of distinct words, and that list."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        letters = self.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        spans = pa.Array.from_buffers(
+            pa.large_string(), len(self.starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]
+        )
+        codes = spans.dictionary_encode()
+        return codes.indices.to_numpy(zero_copy_only=False).astype(np.int64), codes.dictionary.cast(pa.string())
+
 
 _POWERS: dict[str, np.ndarray] = {}
 
