@@ -12,28 +12,47 @@ the audit needs only their numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from basketry.llm.ragged import byte_slices, split_words
+from basketry.llm.ragged import byte_slices, split_words, text_bytes
 from basketry.llm.storage import saved
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
 MIN_DISTINCT_PERCENT = 50
 MAX_CAPITAL_PERCENT = 2
-SYMBOLS = r"[#$%&*|]"
+SYMBOLS = b"#$%&*|"
+SHARD_BYTES = 8 << 20
 
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
 _MEASURES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
 
+def _per_text(column: pa.Array, is_counted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The bytes of every text for which ``is_counted`` holds."""
+    data, offsets = text_bytes(column)
+    return np.diff(np.concatenate([[0], np.cumsum(is_counted(data))])[offsets])
+
+
+def _has_many_capitals(column: pa.Array) -> np.ndarray:
+    characters = _per_text(column, lambda b: (b & 0xC0) != 0x80)  # all bytes but the later ones of a character
+    return 100 * _per_text(column, lambda b: (b >= ord("A")) & (b <= ord("Z"))) > MAX_CAPITAL_PERCENT * characters
+
+
+def _has_symbols(column: pa.Array) -> np.ndarray:
+    symbol = np.isin(np.arange(256), list(SYMBOLS))
+    return _per_text(column, lambda b: symbol[b]) > 0
+
+
 def _sparse_rows(texts: np.ndarray, codes: np.ndarray, n_texts: int, n_words: int) -> dict[str, np.ndarray]:
     """Compressed sparse rows: row starts, and the column and count of every entry."""
     entries, counts = np.unique(texts * max(n_words, 1) + codes, return_counts=True)
@@ -45,34 +64,64 @@ def _lists(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def term_matrix(documents: DataFrame) -> DataFrame:
+def _with_word_ids(used: DataFrame) -> DataFrame:
+    """Replace ``word`` by ``word_id``, the same for equal words.
+
+    Every task numbers the words of its part of the dictionary in sorted order, so it
+    keeps one word in memory and gives the same ids when it runs again.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, count = None, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            words = batch.column("word")
+            if not len(words):
+                continue
+            new = np.ones(len(words), np.int64)
+            new[0] = words[0].as_py() != last
+            new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+            ids = count + np.cumsum(new)
+            last, count = words[-1].as_py(), int(ids[-1])
+            yield batch.drop_columns(["word"]).append_column("word_id", pa.array(ids))
+
+    by_word = used.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(number, by_word.drop("word").schema.add("word_id", "long"))
+
+
+def term_matrix(documents: DataFrame, marks: Mapping[str, Callable[[pa.Array], np.ndarray]] | None = None) -> DataFrame:
     """The document-word matrix of ``text`` as shards of compressed sparse rows.
 
     One row per shard: ``documents`` holds the other columns of its documents in row
     order, ``starts`` the first entry of every row and the end of the last, ``columns``
     and ``counts`` the word id and the occurrences of every entry.  Word ids are the same
-    in all shards, but not consecutive.  Null and empty texts are empty rows.
+    in all shards, but not consecutive.  Null and empty texts are empty rows.  ``marks``
+    names more yes-or-no columns of the documents and the functions that find them for
+    a column of texts.
     """
+    marks = dict(marks or {})
     about = documents.drop("text").schema
+    for name in marks:
+        about = about.add(name, "boolean")
     numbers = ["starts", "columns", "counts"]
     schema = StructType().add("documents", ArrayType(about)).add("words", ArrayType(StringType()))
     for name in numbers:
         schema = schema.add(name, ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches):
-            words = split_words(batch.column("text"))
+        for batch in byte_slices(batches, limit=SHARD_BYTES):
+            texts = batch.column("text")
+            words = split_words(texts)
             codes, dictionary = words.encoded()
             matrix = _sparse_rows(words.texts(), codes, batch.num_rows, len(dictionary))
             rest = batch.drop_columns(["text"])
+            for name, find in marks.items():
+                rest = rest.append_column(name, pa.array(find(texts)))
             columns = [_lists(rest.to_struct_array()), _lists(dictionary)]
             columns += [_lists(pa.array(matrix[name].astype(np.int32))) for name in numbers]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     local = saved(documents.mapInArrow(encode, schema).withColumn("shard", F.monotonically_increasing_id()), "local-matrix")
     used = local.select(F.col("shard").alias("of_shard"), F.posexplode("words").alias("column", "word"))
-    ids = saved(used.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()), "word-ids")
-    columns_of_shards = used.join(ids, "word").select("of_shard", "column", "word_id")
 
     def translate(shard: pa.Table, columns: pa.Table) -> pa.Table:
         word_ids = np.zeros(columns.num_rows, np.int64)
@@ -81,7 +130,8 @@ def term_matrix(documents: DataFrame) -> DataFrame:
         return shard.drop_columns(["columns", "shard"]).append_column("columns", _lists(pa.array(word_ids[entries])))
 
     matrix = StructType([local.schema[name] for name in ("documents", "starts", "counts")]).add("columns", ArrayType(LongType()))
-    return local.drop("words").groupBy("shard").cogroup(columns_of_shards.groupBy("of_shard")).applyInArrow(translate, matrix)
+    shards = local.drop("words").groupBy("shard")
+    return shards.cogroup(_with_word_ids(used).groupBy("of_shard")).applyInArrow(translate, matrix)
 
 
 def with_word_counts(matrix: DataFrame) -> DataFrame:
@@ -169,16 +219,14 @@ def filter_interactions(documents: DataFrame, labels: DataFrame, part: str = "so
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
-        (100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > MAX_CAPITAL_PERCENT * F.char_length(text)).alias("c"),
-        text.rlike(SYMBOLS).alias("d"),
         text.alias("text"),
     )
-    counted = with_word_counts(term_matrix(checked))
+    counted = with_word_counts(term_matrix(checked, {"capitals": _has_many_capitals, "symbols": _has_symbols}))
     failed = (
         F.when(F.col("n_words") < MIN_WORDS, 1).otherwise(0)
         + F.when(100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"), 2).otherwise(0)
-        + F.when(F.col("c"), 4).otherwise(0)
-        + F.when(F.col("d"), 8).otherwise(0)
+        + F.when(F.col("capitals"), 4).otherwise(0)
+        + F.when(F.col("symbols"), 8).otherwise(0)
     )
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
