@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from basketry.llm.ragged import byte_slices, split_words, text_bytes
 from basketry.llm.storage import saved
@@ -53,22 +53,23 @@ def _has_symbols(column: pa.Array) -> np.ndarray:
     return _per_text(column, lambda b: symbol[b]) > 0
 
 
-def _sparse_rows(texts: np.ndarray, codes: np.ndarray, n_texts: int, n_words: int) -> dict[str, np.ndarray]:
+def _sparse_rows(texts: np.ndarray, codes: np.ndarray, n_texts: int, n_words: int) -> tuple[np.ndarray, ...]:
     """Compressed sparse rows: row starts, and the column and count of every entry."""
     entries, counts = np.unique(texts * max(n_words, 1) + codes, return_counts=True)
     rows, columns = np.divmod(entries, max(n_words, 1))
-    return {"starts": np.searchsorted(rows, np.arange(n_texts + 1)), "columns": columns, "counts": counts}
+    return np.searchsorted(rows, np.arange(n_texts + 1)), columns, counts
 
 
 def _lists(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _with_word_ids(used: DataFrame) -> DataFrame:
-    """Replace ``word`` by ``word_id``, the same for equal words.
+def _word_ids(used: DataFrame) -> DataFrame:
+    """The ids of the words of every shard, as lists of ``places`` in its word list and their ``ids``.
 
-    Every task numbers the words of its part of the dictionary in sorted order, so it
-    keeps one word in memory and gives the same ids when it runs again.
+    ``used`` has shard, place and word.  Every task numbers the words of its part of the
+    dictionary in sorted order, so it keeps one word in memory and gives the same ids
+    when it runs again.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +83,16 @@ def _with_word_ids(used: DataFrame) -> DataFrame:
             new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
             ids = count + np.cumsum(new)
             last, count = words[-1].as_py(), int(ids[-1])
-            yield batch.drop_columns(["word"]).append_column("word_id", pa.array(ids))
+            shards = batch.column("of_shard").to_numpy()
+            order = np.argsort(shards, kind="stable")
+            held, starts = np.unique(shards[order], return_index=True)
+            ends = pa.array(np.append(starts, len(order)).astype(np.int32))
+            places = batch.column("place").to_numpy()
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values[order])) for values in (places, ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(held), *lists], names=["of_shard", "places", "ids"])
 
     by_word = used.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(number, by_word.drop("word").schema.add("word_id", "long"))
+    return by_word.mapInArrow(number, "of_shard long, places array<int>, ids array<long>")
 
 
 def term_matrix(documents: DataFrame, marks: Mapping[str, Callable[[pa.Array], np.ndarray]] | None = None) -> DataFrame:
@@ -102,36 +109,41 @@ def term_matrix(documents: DataFrame, marks: Mapping[str, Callable[[pa.Array], n
     about = documents.drop("text").schema
     for name in marks:
         about = about.add(name, "boolean")
-    numbers = ["starts", "columns", "counts"]
-    schema = StructType().add("documents", ArrayType(about)).add("words", ArrayType(StringType()))
-    for name in numbers:
-        schema = schema.add(name, ArrayType(IntegerType()))
+    schema = StructType().add("documents", ArrayType(about)).add("words", "string")
+    for name in ("starts", "columns", "counts"):
+        schema = schema.add(name, "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, limit=SHARD_BYTES):
             texts = batch.column("text")
             words = split_words(texts)
             codes, dictionary = words.encoded()
-            matrix = _sparse_rows(words.texts(), codes, batch.num_rows, len(dictionary))
             rest = batch.drop_columns(["text"])
             for name, find in marks.items():
                 rest = rest.append_column(name, pa.array(find(texts)))
-            columns = [_lists(rest.to_struct_array()), _lists(dictionary)]
-            columns += [_lists(pa.array(matrix[name].astype(np.int32))) for name in numbers]
+            matrix = _sparse_rows(words.texts(), codes, batch.num_rows, len(dictionary))
+            columns = [_lists(rest.to_struct_array()), pc.binary_join(_lists(dictionary), " ")]
+            columns += [pa.array([values.astype(np.int32).tobytes()]) for values in matrix]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    local = saved(documents.mapInArrow(encode, schema).withColumn("shard", F.monotonically_increasing_id()), "local-matrix")
-    used = local.select(F.col("shard").alias("of_shard"), F.posexplode("words").alias("column", "word"))
-
-    def translate(shard: pa.Table, columns: pa.Table) -> pa.Table:
-        word_ids = np.zeros(columns.num_rows, np.int64)
-        word_ids[columns.column("column").to_numpy()] = columns.column("word_id").to_numpy()
-        entries = shard.column("columns").combine_chunks().flatten().to_numpy()
-        return shard.drop_columns(["columns", "shard"]).append_column("columns", _lists(pa.array(word_ids[entries])))
-
-    matrix = StructType([local.schema[name] for name in ("documents", "starts", "counts")]).add("columns", ArrayType(LongType()))
+    found = documents.mapInArrow(encode, schema).withColumn("shard", F.monotonically_increasing_id())
+    local = saved(found, "local-matrix", compression="zstd")
+    word_lists = local.where("words != ''").select(F.col("shard").alias("of_shard"), F.split("words", " ").alias("words"))
+    used = word_lists.select("of_shard", F.posexplode("words").alias("place", "word"))
+
+    def translate(shard: pa.Table, words: pa.Table) -> pa.Table:
+        starts, columns, counts = (np.frombuffer(shard.column(c)[0].as_py(), np.int32) for c in ("starts", "columns", "counts"))
+        places, ids = (words.column(c).combine_chunks().flatten().to_numpy() for c in ("places", "ids"))
+        word_ids = np.zeros(len(ids), np.int64)
+        word_ids[places] = ids
+        lists = [_lists(pa.array(values)) for values in (starts, word_ids[columns], counts)]
+        return pa.Table.from_arrays([shard.column("documents"), *lists], names=matrix.names)
+
+    matrix = StructType([local.schema["documents"]])
+    for name, kind in (("starts", IntegerType()), ("columns", LongType()), ("counts", IntegerType())):
+        matrix = matrix.add(name, ArrayType(kind))
     shards = local.drop("words").groupBy("shard")
-    return shards.cogroup(_with_word_ids(used).groupBy("of_shard")).applyInArrow(translate, matrix)
+    return shards.cogroup(_word_ids(used).groupBy("of_shard")).applyInArrow(translate, matrix)
 
 
 def with_word_counts(matrix: DataFrame) -> DataFrame:
