@@ -172,6 +172,11 @@ def filter_min_count(counts: DataFrame, min_count: int | Column | str) -> DataFr
     return counts.where(F.col("support") >= bound)
 
 
+def with_group_values(rows: DataFrame, values: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add to every row the values of its group; without groups ``values`` has a single row, for all."""
+    return rows.join(values, list(group_cols)) if group_cols else rows.crossJoin(F.broadcast(values))
+
+
 def relative_threshold(n: int, fraction: float) -> int:
     """``ceil(n * fraction)`` in double arithmetic, so 100 baskets at 0.07 give 8."""
     return int(math.ceil(float(n) * float(fraction)))
@@ -193,7 +198,7 @@ def filter_min_support(
     """
     if isinstance(n, DataFrame):
         bounds = n.select(*group_cols, threshold_column("n", fraction).alias("threshold"))
-        joined = counts.join(bounds, list(group_cols))
+        joined = with_group_values(counts, bounds, group_cols)
     else:
         joined = counts.withColumn("threshold", F.lit(relative_threshold(n, fraction)).cast("long"))
     return joined.where(F.col("support") >= F.col("threshold"))

@@ -1,6 +1,11 @@
-"""Level-wise frequent itemset mining (Apriori) on DataFrames.
+"""Frequent itemset mining on DataFrames.
 
-For each level k:
+Plain itemsets grow from conditional baskets (see :mod:`basketry.operators.growth`):
+one shuffle deals the baskets out by item, and every task finds all sizes at once.
+
+Two variants count level by level (Apriori) instead: candidate counting with its
+pair-hash filter, and baskets with repeated items, whose counts can rise with the size
+of a set.  For each level k they
 
 1. count the k-subsets of the weighted baskets B_k (partial sums before the
    shuffle) and keep those reaching the threshold: L_k;
@@ -8,32 +13,32 @@ For each level k:
    merge equal baskets, adding their weights: B_k+1.
 
 Both are materialised before the next level reads them, so the lineage stays
-short and a lost executor costs one level at most.  Mining stops at the first
-empty level or at ``max_length``.
+short and a lost executor costs one level at most.
 
 Thresholds may differ per group (per region, per saved run, per month): every
 basket row carries its group's threshold, so counting and filtering need no
-extra join.  With distinct items (the default) support is anti-monotone, so
-subsets are generated only along frequent prefixes; with repeated items kept
-that does not hold and every multiset of the trimmed baskets is counted, once
-a basket, with the number of position choices that give it.
+extra join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import canonical_baskets, collapse_baskets, drop_short_baskets, trim_baskets
 from basketry.operators.candidates import candidate_join, candidate_prune, pair_bucket, prefix_tables
-from basketry.operators.counting import item_support, k_multisets, k_subsets, surviving_items
+from basketry.operators.counting import item_support, k_multisets, k_subsets, surviving_items, with_group_values
+from basketry.operators.growth import grow_itemsets
 from basketry.session import materialize
 
 THRESHOLD = "_threshold"
+# Small jobs that handle one level each, such as writing it, run side by side.
+LEVELS_AT_ONCE = 6
 
 
 @dataclass
@@ -51,16 +56,48 @@ class MiningResult:
     """All frequent itemsets (group..., items, size, support) and the levels behind them."""
 
     itemsets: DataFrame
-    levels: list[Level] = field(default_factory=list)
+    find_levels: Callable[[], list[Level]]
+
+    @cached_property
+    def levels(self) -> list[Level]:
+        """One entry per size from 1, up to the first size without itemsets or the length cap."""
+        return self.find_levels()
 
 
 def _with_threshold(baskets: DataFrame, threshold: int | DataFrame, group_cols: list[str]) -> DataFrame:
     if isinstance(threshold, DataFrame):
         bounds = threshold.select(*group_cols, F.col("threshold").cast("long").alias(THRESHOLD))
-        return baskets.join(bounds, group_cols)
+        return with_group_values(baskets, bounds, group_cols)
     return baskets.withColumn(THRESHOLD, F.lit(int(threshold)).cast("long"))
 
 
+def _levels_of(baskets: DataFrame, itemsets: DataFrame, max_length: int, group_cols: list[str]) -> list[Level]:
+    """The levels of itemsets that were found all at once.
+
+    An item belongs to the baskets of level k as long as it is in some frequent set of
+    k - 1 items, so the largest set around each item tells the baskets of every level.
+    """
+    sizes = [row["size"] for row in itemsets.select("size").distinct().collect()]
+    last = min(max(sizes, default=0) + 1, max_length)
+    reach = itemsets.select(*group_cols, F.explode("items").alias("item"), "size")
+    reach = reach.groupBy(*group_cols, "item").agg(F.max("size").alias("reach"))
+    tokens = baskets.withColumn("_basket", F.monotonically_increasing_id()).select(
+        *group_cols, "_basket", "weight", F.explode("items").alias("item")
+    )
+    marked = tokens.join(reach, [*group_cols, "item"]).groupBy(*group_cols, "_basket", "weight").agg(
+        F.sort_array(F.collect_list(F.struct("item", "reach"))).alias("items")
+    )
+    sized = marked.withColumn("k", F.explode(F.sequence(F.lit(2), F.lit(max(last, 2)))))
+    entering = sized.select(
+        *group_cols, "weight", "k", F.filter("items", lambda x: x["reach"] >= F.col("k") - 1)["item"].alias("items")
+    ).where(F.size("items") >= F.col("k"))
+    inputs = materialize(collapse_baskets(entering, "items", "weight", [*group_cols, "k"]))
+    levels = [Level(1, itemsets.where("size = 1"), baskets.drop(THRESHOLD), 1 not in sizes)]
+    for k in range(2, last + 1):
+        levels.append(Level(k, itemsets.where(F.col("size") == k), inputs.where(F.col("k") == k).drop("k"), k not in sizes))
+    return levels
+
+
 def _keep_frequent(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     return counts.where(F.col("support") >= F.col(THRESHOLD)).select(*group_cols, "items", "support")
 
@@ -121,7 +158,8 @@ def frequent_itemsets(
     of positions in baskets that repeat an item.  ``use_candidates`` counts
     only generated and pruned candidates above size 2 and ``hash_buckets``
     adds the pair-hash filter at size 2; neither changes the result.
-    ``on_level`` is called with every level, including the final empty one.
+    ``on_level`` is called with every level, including the final empty one, and
+    may be called for several levels at once.
     """
     group_cols = list(group_cols)
     if duplicates not in ("drop", "keep"):
@@ -141,6 +179,15 @@ def frequent_itemsets(
         collapse_baskets(shaped.where(F.size("items") > 0), "items", weight, group_cols, carry=[THRESHOLD])
     )
 
+    if duplicates == "drop" and not use_candidates and not hash_buckets:
+        found = grow_itemsets(current.withColumnRenamed(THRESHOLD, "threshold"), max_length, group_cols)
+        sized = found.select(*group_cols, "items", F.size("items").alias("size"), "support")
+        grown = MiningResult(materialize(sized), lambda: _levels_of(current, grown.itemsets, max_length, group_cols))
+        if on_level:
+            with ThreadPoolExecutor(LEVELS_AT_ONCE) as pool:
+                list(pool.map(on_level, grown.levels))
+        return grown
+
     singles = item_support(current, "items", "weight", group_cols, carry=[THRESHOLD])
     first = singles.select(*group_cols, F.array("item").alias("items"), "support", THRESHOLD)
     level_sets = materialize(_keep_frequent(first, group_cols))
@@ -179,4 +226,4 @@ def frequent_itemsets(
         lv.itemsets.select(*group_cols, "items", F.size("items").alias("size"), "support")
         for lv in levels
     ]
-    return MiningResult(reduce(DataFrame.unionByName, found), levels)
+    return MiningResult(reduce(DataFrame.unionByName, found), lambda: levels)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.counting import with_group_values
+
 RULE_COLUMNS = ["antecedent", "consequent", "support", "antecedent_support", "confidence"]
 
 
@@ -69,7 +71,7 @@ def empty_antecedent_rules(
         "support",
     )
     if isinstance(n, DataFrame):
-        with_n = singles.join(n.select(*group_cols, F.col("n").alias("antecedent_support")), group_cols)
+        with_n = with_group_values(singles, n.select(*group_cols, F.col("n").alias("antecedent_support")), group_cols)
     else:
         with_n = singles.withColumn("antecedent_support", F.lit(int(n)).cast("long"))
     return with_n.withColumn(

@@ -63,6 +63,13 @@ def _labelled(result: DataFrame, dictionary: DataFrame, items: str = "items") ->
     return decode_sets(result, dictionary, key=[items], ids=items, out=items)
 
 
+def _labelled_rules(rules: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Decode id rules into labels; the antecedent stays in first-seen order."""
+    named = decode_sets(rules, dictionary, key=["antecedent", "consequent"], ids="antecedent", out="antecedent")
+    consequents = dictionary.select(F.col("item_id").alias("consequent"), F.col("item").alias("_label"))
+    return named.join(consequents, "consequent").drop("consequent").withColumnRenamed("_label", "consequent")
+
+
 def _empty_levels(spark: SparkSession, out: str) -> None:
     """Overwrite every level of an earlier run with no lines, as the new run may end at an earlier one."""
     nothing = spark.createDataFrame([], "value string")
@@ -134,8 +141,9 @@ def mine_lines(
     n = lines.count()
     threshold = relative_threshold(n, min_support) if min_support is not None else int(min_count)
     result = mine_encoded(encoded, threshold, max_length, duplicates, use_candidates, hash_buckets, out, mode)
-    itemsets = materialize(_labelled(result.itemsets, encoded.dictionary))
-    rules = association_rules(itemsets, n=n, min_confidence=min_confidence).select(*RULE_COLUMNS)
+    itemsets = _labelled(result.itemsets, encoded.dictionary)
+    rules = _labelled_rules(association_rules(result.itemsets, n=n, min_confidence=min_confidence), encoded.dictionary)
+    rules = rules.select(*RULE_COLUMNS)
     return itemsets, rules, n, threshold, result, encoded
 
 
@@ -162,7 +170,7 @@ def mine_rules(
     ``mode='overwrite'``.
     """
     check_output(spark, output_path, mode)
-    lines = read_basket_text(spark, input_path)
+    lines = read_basket_text(spark, input_path, numbered=False)
     _, rules, *_ = mine_lines(
         lines, min_count, min_support, min_confidence, max_length, duplicates, use_candidates, hash_buckets,
         out=output_path, mode=mode,

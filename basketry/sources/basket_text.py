@@ -24,7 +24,7 @@ def parse_basket_lines(
     return lines.select(*keep, tokens.alias("items")).withColumn("n_items", F.size("items"))
 
 
-def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
+def read_basket_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read a file or folder of basket text into (path, line_no, line).
 
     Sub-folders are read recursively and folder names are not taken for
@@ -32,7 +32,8 @@ def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
     lines of each file from 1.  Every file split is numbered by the scan task
     that reads it, and a running sum over the per-split line counts (one row
     per split) turns that into line numbers, so no file is read by one task
-    only to be numbered.
+    only to be numbered.  With ``numbered=False`` the text is not joined with these
+    sums: ``line_no`` is then a pair that puts the lines of a file in the same order.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -44,6 +45,8 @@ def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
+    if not numbered:
+        return raw.select("path", F.struct("_block", "_seq").alias("line_no"), "line")
     splits = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")

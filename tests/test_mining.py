@@ -1,6 +1,7 @@
 """Mining on small hand-made baskets, checked against exact expectations and brute force."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -8,10 +9,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from basketry.operators.baskets import basket_count
 from basketry.operators.candidates import candidate_join, candidate_prune, count_candidates, pair_bucket_counts
-from basketry.operators.counting import k_subsets, relative_threshold
+from basketry.operators.counting import filter_min_support, k_subsets, relative_threshold
+from basketry.operators.growth import grow_itemsets
 from basketry.operators.mining import frequent_itemsets
-from basketry.operators.rules import association_rules
+from basketry.operators.rules import association_rules, empty_antecedent_rules
 from basketry.plans.basket_files import encode_lines, mine_lines
 
 WORKED = [
@@ -180,3 +183,25 @@ def test_matches_brute_force(spark, baskets, min_count):
     assert got == brute_force(baskets, min_count)
     capped = {tuple(r["items"]): r["support"] for r in frequent_itemsets(frame, min_count, max_length=2).itemsets.collect()}
     assert capped == brute_force(baskets, min_count, 2)
+
+
+@pytest.mark.parametrize("task_items", [0, 40, 10_000])
+@pytest.mark.parametrize("max_length", [1, 3, 15])
+def test_dealing_out_more_finely_changes_no_itemset(spark, task_items, max_length):
+    rng = random.Random(8)
+    baskets = [sorted(rng.sample(range(1, 9), rng.randrange(1, 7))) for _ in range(40)] + [[1, 2, 3, 4, 5]] * 9
+    rows = [(g, b, 1, 4) for g in ("x", None) for b in baskets]
+    frame = spark.createDataFrame(rows, "g string, items array<int>, weight long, threshold long").where("g is not null")
+    found = grow_itemsets(frame, max_length, ["g"], task_items).collect()
+    assert len(found) == len({tuple(r["items"]) for r in found})
+    assert {tuple(r["items"]): r["support"] for r in found} == brute_force(baskets, 4, max_length)
+
+
+def test_thresholds_and_counts_may_come_from_a_single_row(spark):
+    baskets = spark.createDataFrame([(["a", "b"],), (["a"],), (["c"],), (["a", "b"],)], "items array<string>")
+    n = basket_count(baskets)
+    found = frequent_itemsets(baskets, n.selectExpr("n div 2 AS threshold")).itemsets
+    assert {tuple(r["items"]): r["support"] for r in found.collect()} == {("a",): 3, ("b",): 2, ("a", "b"): 2}
+    assert {tuple(r["items"]) for r in filter_min_support(found, n, 0.6).collect()} == {("a",)}
+    rules = empty_antecedent_rules(found, n).collect()
+    assert {r["consequent"]: r["confidence"] for r in rules} == {"a": 0.75, "b": 0.5}
