@@ -10,11 +10,13 @@ set is frequent, so it is there).  Single frequent items also give the rule
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.counting import with_group_values
+from basketry.session import materialize
 
 RULE_COLUMNS = ["antecedent", "consequent", "support", "antecedent_support", "confidence"]
 
@@ -115,3 +117,53 @@ def format_rules(rules: DataFrame) -> DataFrame:
             F.lit("{"), F.array_join(F.col("antecedent"), ","), F.lit("} => "), F.col("consequent").cast("string")
         ),
     )
+
+
+def held_rules(baskets: DataFrame, rules: DataFrame, supports: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every basket with every rule whose whole antecedent it holds.
+
+    ``baskets`` has ``items`` and the columns ``keep``; ``supports`` has one row per single
+    item.  Rules are looked up by the rarest item of their antecedent, so a popular item
+    brings up only the rules that have nothing rarer.  Rules with an empty antecedent
+    hold for every basket and are left out.  All columns of ``rules`` are returned.
+    """
+    numbered = rules.where(F.size("antecedent") > 0).withColumn("_rule", F.struct("antecedent", "consequent"))
+    rarest = (
+        numbered.select("_rule", F.explode("antecedent").alias("item"))
+        .join(supports.select("item", "support"), "item")
+        .groupBy("_rule")
+        .agg(F.min(F.struct("support", "item"))["item"].alias("_rarest"))
+    )
+    indexed = numbered.join(rarest, "_rule").drop("_rule")
+    held = baskets.select(*keep, "items", F.explode("items").alias("_rarest"))
+    found = held.join(indexed, "_rarest").where(F.size(F.array_except("antecedent", "items")) == 0)
+    return found.drop("_rarest")
+
+
+def with_shorter_confidence(rules: DataFrame) -> DataFrame:
+    """Add ``shorter_confidence``: the best confidence of a rule with the same consequent and a part of the antecedent.
+
+    ``rules`` must hold every rule of its itemsets, whatever its confidence.  The best value is
+    passed on from each antecedent to those with one more item, so no two rules are
+    compared unless they differ by one item.  Null for empty antecedents.
+    """
+    rules = materialize(rules)
+    sizes = sorted(row["size"] for row in rules.select(F.size("antecedent").alias("size")).distinct().collect())
+    level = rules.where(F.size("antecedent") == 0).withColumn("shorter_confidence", F.lit(None).cast("double"))
+    found = [level]
+    for size in sizes:
+        if size == 0:
+            continue
+        longer = rules.where(F.size("antecedent") == size)
+        parts = longer.select("antecedent", "consequent", F.explode("antecedent").alias("_item")).withColumn(
+            "_part", F.array_remove("antecedent", F.col("_item"))
+        )
+        best = level.select(
+            F.col("antecedent").alias("_part"), "consequent", F.greatest("confidence", "shorter_confidence").alias("_best")
+        )
+        passed = parts.join(best, ["_part", "consequent"]).groupBy("antecedent", "consequent").agg(
+            F.max("_best").alias("shorter_confidence")
+        )
+        level = materialize(longer.join(passed, ["antecedent", "consequent"], "left"))
+        found.append(level.select(*rules.columns, "shorter_confidence"))
+    return reduce(DataFrame.unionByName, found)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from basketry.operators.counting import k_subsets, relative_threshold, threshold_column
 from basketry.operators.mining import frequent_itemsets
-from basketry.operators.rules import RULE_COLUMNS, association_rules
+from basketry.operators.rules import (
+    RULE_COLUMNS,
+    association_rules,
+    filter_min_confidence,
+    held_rules,
+    with_shorter_confidence,
+)
 from basketry.session import materialize, work_path
 from basketry.sources.sinks import write_table
 from basketry.sources.tables import read_table
@@ -185,31 +191,71 @@ def monthly_frequent_pairs(spark: SparkSession, tables_dir: str, fraction: float
     return pairs.join(counts, "month").select("month", "items", "support", "baskets")
 
 
+def _single_supports(itemsets: DataFrame) -> DataFrame:
+    return itemsets.where("size = 1").select(F.col("items")[0].alias("item"), "support")
+
+
 def rule_recommendations(spark: SparkSession, tables_dir: str, fraction: float = 0.001) -> DataFrame:
     """Products to suggest per receipt: consequents of rules whose antecedent it holds.
 
-    Each rule's antecedent items are matched against the receipt's items with
-    an equi-join on the item, a rule fires when all of them match, and the best
-    confidence per (receipt, product) decides.  The rule table is small and
-    broadcast by the optimiser.
+    The best confidence per receipt and product decides.
     """
-    rows = till_rows(spark, tables_dir)
-    baskets = materialize(baskets_from_till_rows(rows).select("txn_id", "items"))
-    rules = materialize(
-        _receipt_rules(rows, fraction, MIN_CONFIDENCE, baskets)
-        .where(F.size("antecedent") > 0)
-        .withColumn("rule_id", F.monotonically_increasing_id())
+    baskets = materialize(baskets_from_till_rows(till_rows(spark, tables_dir)).select("txn_id", "items"))
+    itemsets, n = _mined_receipts(baskets, fraction, baskets=baskets)
+    rules = materialize(association_rules(itemsets, n=n, min_confidence=MIN_CONFIDENCE))
+    held = held_rules(baskets, rules, _single_supports(itemsets), ["txn_id"])
+    return held.where(~F.array_contains("items", F.col("consequent"))).groupBy(
+        "txn_id", F.col("consequent").alias("sku")
+    ).agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).cast("long").alias("rules"))
+
+
+def rule_scores(spark: SparkSession, tables_dir: str, fraction: float = 0.001) -> DataFrame:
+    """The receipt rules with lift and conviction, those that a shorter rule already covers marked.
+
+    A rule is redundant when a part of its antecedent predicts the same product with at
+    least the same confidence.
+    """
+    itemsets, n = _mined_receipts(till_rows(spark, tables_dir), fraction)
+    scored = with_shorter_confidence(association_rules(itemsets, n=n, min_confidence=None))
+    rules = filter_min_confidence(scored, MIN_CONFIDENCE)
+    singles = _single_supports(itemsets).select(F.col("item").alias("consequent"), F.col("support").alias("consequent_support"))
+    share = F.col("consequent_support") / F.lit(float(n))
+    return rules.join(singles, "consequent").select(
+        "antecedent",
+        "consequent",
+        "support",
+        "confidence",
+        "consequent_support",
+        (F.col("confidence") / share).alias("lift"),
+        F.when(F.col("confidence") < 1, (1 - share) / (1 - F.col("confidence"))).alias("conviction"),
+        F.coalesce(F.col("shorter_confidence") >= F.col("confidence"), F.lit(False)).alias("redundant"),
     )
-    parts = rules.select(
-        "rule_id", F.size("antecedent").alias("need"), "consequent", "confidence", F.explode("antecedent").alias("item")
+
+
+def rule_holdout(
+    spark: SparkSession, tables_dir: str, first_test_day: str = "2026-01-01", fraction: float = 0.002
+) -> DataFrame:
+    """Rules of the receipts before ``first_test_day`` and how they do on the later ones."""
+    baskets = materialize(baskets_from_till_rows(till_rows(spark, tables_dir)).select("txn_id", "sold_on", "items"))
+    is_test = F.col("sold_on") >= F.lit(first_test_day).cast("date")
+    train, test = baskets.where(~is_test), baskets.where(is_test)
+    itemsets, n = _mined_receipts(train, fraction, baskets=train)
+    rules = materialize(association_rules(itemsets, n=n, min_confidence=MIN_CONFIDENCE))
+    held = held_rules(test, rules, _single_supports(itemsets), ["txn_id"]).groupBy("antecedent", "consequent").agg(
+        F.count("*").alias("held"), F.sum(F.array_contains("items", F.col("consequent")).cast("long")).alias("kept")
     )
-    held = baskets.select("txn_id", "items", F.explode("items").alias("item"))
-    matched = held.join(parts, "item").where(~F.array_contains("items", F.col("consequent")))
-    fired = matched.groupBy("txn_id", "rule_id", "need", "consequent", "confidence").agg(
-        F.count(F.lit(1)).alias("matched")
-    ).where(F.col("matched") == F.col("need"))
-    return fired.groupBy("txn_id", F.col("consequent").alias("sku")).agg(
-        F.max("confidence").alias("confidence"), F.count(F.lit(1)).cast("long").alias("rules")
+    # An empty antecedent is in every receipt, so its rule holds wherever the product was bought.
+    bought = test.select(F.explode("items").alias("consequent")).groupBy("consequent").agg(F.count("*").alias("kept"))
+    always = bought.select(F.array().cast("array<string>").alias("antecedent"), "consequent", F.lit(0).alias("held"), "kept")
+    tested = rules.join(held.unionByName(always), ["antecedent", "consequent"], "left").fillna(0, ["held", "kept"])
+    tested = tested.withColumn("held", F.when(F.size("antecedent") == 0, F.lit(test.count())).otherwise(F.col("held")).cast("long"))
+    return tested.select(
+        "antecedent",
+        "consequent",
+        F.col("confidence").alias("train_confidence"),
+        F.col("held").alias("test_antecedent_support"),
+        F.col("kept").alias("test_support"),
+        F.when(F.col("held") > 0, F.col("kept") / F.col("held")).alias("test_confidence"),
     )
 
 
@@ -256,13 +302,12 @@ def approx_item_support(
 ) -> DataFrame:
     """Estimated receipt supports of the popular products, without building baskets.
 
-    Each product's distinct receipts are counted with a HyperLogLog sketch
-    over its sale lines, so copies and resends need no deduplication shuffle
-    and a hot product costs one sketch per partition.  Products are reported
+    Each product's distinct receipts are counted with a HyperLogLog sketch over its
+    sale lines, as last loaded, so a hot product costs one sketch per partition.  Products are reported
     when the estimate clears the midpoint between ``floor`` and ``report``,
     which the sketch error keeps on the right side of both bounds.
     """
-    rows = till_rows(spark, tables_dir)
+    rows = clean_till_lines(till_rows(spark, tables_dir))
     n = rows.agg(F.approx_count_distinct("txn_id", SKETCH_RSD).alias("n")).first()["n"]
     cut = (report + floor) / 2.0 * n
     supports = rows.where(is_sale()).groupBy("sku").agg(_sketched_receipts().cast("double").alias("support"))
@@ -280,7 +325,7 @@ def approx_frequent_pairs(
     pairs of those short baskets are counted exactly.  Pairs are reported at
     the midpoint between ``floor`` and ``report``.
     """
-    rows = till_rows(spark, tables_dir)
+    rows = clean_till_lines(till_rows(spark, tables_dir))
     n = receipts(rows)
     margin = 1.0 - 6 * SKETCH_RSD
     supports = rows.where(is_sale()).groupBy("sku").agg(_sketched_receipts().alias("est"))

@@ -182,24 +182,63 @@ def test_department_rules(spark, tables):
     assert got == rules(sets, n)
 
 
-def test_approximate_reports_keep_their_bounds(spark, tables):
-    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
-    exact = dict(_duck(tables, """SELECT sku, count(DISTINCT txn_id) FROM till_rows
-                                  WHERE status = 'sale' AND sku IS NOT NULL GROUP BY sku"""))
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_approximate_supports_keep_their_bounds(spark, data_root, size):
+    tables = os.path.join(data_root, size)
+    baskets = [r[3] for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    n = len(baskets)
+    exact = Counter(sku for items in baskets for sku in items)
     got = {r["sku"]: r["support"] for r in till_receipts.approx_item_support(spark, tables).collect()}
     assert {s for s, c in exact.items() if c >= 0.005 * n} <= got.keys()
     assert all(exact[s] >= 0.004 * n and abs(v - exact[s]) <= 0.02 * exact[s] for s, v in got.items())
 
-    pairs = {tuple(k): v for k, v in _duck(tables, "WITH b AS (" + till_receipts_sql.RECEIPT_BASKETS_SQL + """),
-        i AS (SELECT txn_id, unnest(items) AS sku FROM b)
-        SELECT [x.sku, y.sku], count(*) FROM i x JOIN i y ON x.txn_id = y.txn_id AND x.sku < y.sku GROUP BY 1""")}
+    pairs = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
     got = {tuple(r["items"]): r["support"] for r in till_receipts.approx_frequent_pairs(spark, tables).collect()}
     assert {p for p, c in pairs.items() if c >= 0.002 * n} <= got.keys()
     assert all(pairs[p] >= 0.0015 * n and abs(v - pairs[p]) <= 0.05 * pairs[p] for p, v in got.items())
 
+
+def test_approximate_products_per_store_keep_their_bounds(spark, tables):
     stores = {s: (d, r) for s, d, r in _duck(tables, """SELECT store_id, count(DISTINCT sku), count(DISTINCT txn_id)
         FROM till_rows WHERE status = 'sale' AND sku IS NOT NULL GROUP BY store_id""")}
     got = {r["store_id"]: (r["distinct_skus"], r["receipts"])
            for r in till_receipts.approx_distinct_items_per_store(spark, tables).collect()}
     assert got.keys() == stores.keys()
     assert all(abs(got[s][0] - d) <= 0.05 * d and got[s][1] == r for s, (d, r) in stores.items())
+
+
+def test_rule_scores(spark, tables):
+    baskets = [r[3] for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    n = len(baskets)
+    sets = all_sets(apriori(baskets, math.ceil(n * 0.001)))
+    mined = rules(sets, n)
+    expected = {}
+    for (antecedent, consequent), (support, held) in mined.items():
+        redundant = any(
+            c == consequent and set(a) < set(antecedent) and s * held >= support * h for (a, c), (s, h) in mined.items()
+        )
+        share, confidence = sets[(consequent,)] / n, support / held
+        conviction = None if confidence == 1 else (1 - share) / (1 - confidence)
+        expected[antecedent, consequent] = (support, sets[(consequent,)], redundant, confidence / share, conviction)
+    assert {row[2] for row in expected.values()} == {True, False}
+    found = till_receipts.rule_scores(spark, tables).collect()
+    assert len(found) == len(expected)
+    for r in found:
+        *exact, lift, conviction = expected[tuple(r["antecedent"]), r["consequent"]]
+        assert [r["support"], r["consequent_support"], r["redundant"]] == exact
+        assert r["lift"] == pytest.approx(lift) and r["conviction"] == (conviction and pytest.approx(conviction))
+
+
+def test_rule_holdout(spark, tables):
+    receipts = [(str(r[2]) >= "2026-01-01", set(r[3])) for r in _duck(tables, f"""
+        SELECT txn_id, store_id, sold_on, items FROM ({till_receipts_sql.RECEIPT_BASKETS_SQL})""")]
+    train = [items for later, items in receipts if not later]
+    test = [items for later, items in receipts if later]
+    mined = rules(all_sets(apriori(train, math.ceil(len(train) * 0.002))), len(train))
+    expected = {}
+    for (antecedent, consequent), (support, held) in mined.items():
+        holding = [items for items in test if items.issuperset(antecedent)]
+        expected[antecedent, consequent] = (support / held, len(holding), sum(consequent in items for items in holding))
+    found = till_receipts.rule_holdout(spark, tables).collect()
+    assert {(tuple(r[0]), r[1]): tuple(r)[2:5] for r in found} == expected
+    assert all(r[5] == (r[4] / r[3] if r[3] else None) for r in found)
