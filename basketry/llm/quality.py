@@ -27,10 +27,18 @@ FEATURES = [
     "words", "word_length", "upper", "digits", "symbols", "odd_symbols",
     "repeats", "repeats_apart", "distinct", "bare_symbols", "line_words",
 ]
+# Characters and words, with and without the mark, that every text is given on top of its own.
+ADDED_CHARACTERS = (1, 50)
+ADDED_WORDS = (0.1, 10)
 
 
-def text_statistics(column: pa.Array) -> np.ndarray:
-    """One row of transformed statistics per text, in the order of ``FEATURES``."""
+def text_statistics(column: pa.Array, added_scale: float = 1.0) -> np.ndarray:
+    """One row of transformed statistics per text, in the order of ``FEATURES``.
+
+    ``added_scale`` multiplies the added counts, which keep the rates of very short texts
+    near ordinary ones.
+    """
+    (marked, characters), (marked_words, added_words) = np.multiply(added_scale, (ADDED_CHARACTERS, ADDED_WORDS))
     words = split_words(column)
     n_texts, hashes = len(column), words.hashes()
     n_words = np.diff(words.first)
@@ -71,9 +79,8 @@ def text_statistics(column: pa.Array) -> np.ndarray:
         "odd_symbols": symbols - in_words(_ENDING),
     }
     by_word = {"repeats": same(1), "repeats_apart": same(2), "bare_symbols": symbols == lengths}
-    # The added counts keep the rates of very short texts near ordinary ones.
-    columns = {name: np.log((per_text(x) + 1) / (n_bytes + 50)) for name, x in by_byte.items()}
-    columns |= {name: np.log((per_text(x) + 0.1) / (n_words + 10)) for name, x in by_word.items()}
+    columns = {name: np.log((per_text(x) + marked) / (n_bytes + characters)) for name, x in by_byte.items()}
+    columns |= {name: np.log((per_text(x) + marked_words) / (n_words + added_words)) for name, x in by_word.items()}
     columns["words"] = np.log1p(n_words)
     columns["word_length"] = np.log1p(per_text(lengths) / safe)
     columns["distinct"] = np.log((distinct + 1) / (n_words + 1)) + 0.2 * np.log1p(n_words)
@@ -111,7 +118,7 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip(self.odds + logs[1] - logs[0], -50, 50)))
 
 
-def fit(labelled: DataFrame, to_pooled: float = 0.1, to_identity: float = 0.01) -> Discriminant:
+def fit(labelled: DataFrame, to_pooled: float = 0.1, to_identity: float = 0.03) -> Discriminant:
     """Fit from rows of statistics and ``label`` (0 or 1), all of them.
 
     Only counts, sums and products of the statistics reach the driver.
@@ -137,6 +144,12 @@ def fit(labelled: DataFrame, to_pooled: float = 0.1, to_identity: float = 0.01)
     sums = np.zeros((2, 1 + d + d * d))
     for r in rows.select("label", F.posexplode("sums").alias("at", "x")).groupBy("label", "at").agg(F.sum("x").alias("x")).collect():
         sums[r["label"], r["at"]] = r["x"]
+    return discriminant(sums, to_pooled, to_identity)
+
+
+def discriminant(sums: np.ndarray, to_pooled: float = 0.1, to_identity: float = 0.03) -> Discriminant:
+    """The model for the count, the sum and the summed products of each class, a row each."""
+    d = len(FEATURES)
     counts, firsts, seconds = sums[:, 0], sums[:, 1 : 1 + d], sums[:, 1 + d :].reshape(2, d, d)
     everything = max(counts.sum(), 1)
     middle = firsts.sum(axis=0) / everything

@@ -24,6 +24,7 @@ MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 12_000
 MAX_FEATURES = 1_000
 LEAST_CONTRAST = 5.0
+SHRINKAGE = 1e-4
 
 
 def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +81,13 @@ def bucket_shares(documents: DataFrame) -> np.ndarray:
 
 
 def fit(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], shares: np.ndarray, prior: float, steps: int = 400
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], shares: np.ndarray, prior: float, steps: int = 400,
+    least_contrast: float = LEAST_CONTRAST, shrinkage: float = SHRINKAGE,
 ) -> np.ndarray:
     """Weights of a linear classifier over buckets; the last one is the bias.
 
     Keeps the buckets that are more frequent in positive texts than in all text,
-    where ``shares`` gives their frequency, by ``LEAST_CONTRAST`` standard errors,
+    where ``shares`` gives their frequency, by ``least_contrast`` standard errors,
     the clearest ``MAX_FEATURES`` of them, and runs Adam on the corrected risk.
     Errors are those of a sample as large as ``unlabelled``.
     """
@@ -99,7 +101,7 @@ def fit(
     both = (seen_pos + seen_unl + 1) / (n_pos + n_unl + 2)
     contrast = (seen_pos / n_pos - seen_unl / n_unl) / np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_unl))
     chosen = np.argsort(-contrast, kind="stable")[:MAX_FEATURES]
-    chosen = chosen[contrast[chosen] >= LEAST_CONTRAST]
+    chosen = chosen[contrast[chosen] >= least_contrast]
     column = np.full(WIDTH, -1)
     column[chosen] = np.arange(len(chosen))
 
@@ -122,7 +124,7 @@ def fit(
         else:
             slope = -slope
         grad = np.append(np.bincount(col, slope[row], len(chosen)), slope.sum())
-        grad[:-1] += 1e-5 * w[:-1]
+        grad[:-1] += shrinkage * w[:-1]
         first = 0.9 * first + 0.1 * grad
         second = 0.999 * second + 0.001 * grad**2
         w -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
