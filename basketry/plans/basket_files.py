@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.text import normalize_labels
@@ -20,10 +20,12 @@ from basketry.operators.baskets import canonical_baskets, collapse_baskets
 from basketry.operators.candidates import frequent_bucket_pairs, pair_bucket_counts
 from basketry.operators.counting import k_subsets, relative_threshold, subsets_emitted
 from basketry.operators.dictionary import decode_sets, encode_baskets, item_dictionary
+from basketry.operators.labels import join_split_labels
 from basketry.operators.mining import Level, MiningResult, frequent_itemsets
 from basketry.operators.rules import RULE_COLUMNS, association_rules, empty_antecedent_rules, format_rules
 from basketry.session import check_output, materialize, path_exists, work_path
 from basketry.sources.basket_text import basket_line_audit, parse_basket_lines, read_basket_text
+from basketry.sources.saved_levels import BASKETS, ITEMSETS
 from basketry.sources.sinks import write_counted_sets, write_rules
 from basketry.sources.tables import read_table
 
@@ -47,7 +49,11 @@ class EncodedLines:
 
 def encode_lines(lines: DataFrame) -> EncodedLines:
     """Parse lines, number their labels in first-seen order and encode them."""
-    parsed = parse_basket_lines(lines)
+    return encode_parsed(lines, parse_basket_lines(lines))
+
+
+def encode_parsed(lines: DataFrame, parsed: DataFrame) -> EncodedLines:
+    """Number the labels of parsed lines in first-seen order and encode them."""
     dictionary = materialize(item_dictionary(parsed, LINE_KEY))
     encoded = encode_baskets(parsed, dictionary, LINE_KEY)
     canonical = canonical_baskets(encoded, "item_ids").withColumn("n_items", F.size("item_ids"))
@@ -385,6 +391,33 @@ def itemsets_text(spark: SparkSession, tables_dir: str, out: str | None = None,
     return written.where(level != "").select(level.cast("int").alias("k"), F.col("value").alias("line"))
 
 
+def levels_with_whole_labels(
+    spark: SparkSession, tables_dir: str, out: str | None = None, mode: str = "error", min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Mine with catalog labels that hold commas kept whole; every level is written as typed Parquet.
+
+    ``OUT/k=<k>/kind=2_frequent_itemsets`` holds the frequent sets of k labels with their
+    supports and, from k = 2, ``OUT/k=<k>/kind=1_input`` the weighted baskets they were
+    counted in.  Returns the written rows (k, kind, items, count).
+    """
+    out = out or work_path(spark, "typed-levels")
+    check_output(spark, out, mode)
+    lines = basket_lines(spark, tables_dir)
+    whole = join_split_labels(parse_basket_lines(lines), read_table(spark, tables_dir, "product_catalog"), LINE_KEY)
+    encoded = encode_parsed(lines, materialize(whole))
+    result = mine_encoded(encoded, min_count)
+
+    def counted(sets: DataFrame, k: Column, kind: str, count: str) -> DataFrame:
+        return sets.select(k.cast("int").alias("k"), F.lit(kind).alias("kind"), "items", F.col(count).alias("count"))
+
+    levels = counted(result.itemsets, F.col("size"), ITEMSETS, "support")
+    for level in result.levels[1:]:
+        levels = levels.unionByName(counted(level.baskets, F.lit(level.k), BASKETS, "weight"))
+    labelled = decode_sets(levels, encoded.dictionary, key=["k", "kind", "items"]).select("k", "kind", "items", "count")
+    labelled.write.mode("overwrite" if mode == "overwrite" else "error").partitionBy("k", "kind").parquet(out)
+    return spark.read.schema(labelled.schema).parquet(out).select(*labelled.columns)
+
+
 def level_profile(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Per level: frequent sets found, and rows, weight and subsets of the baskets counted."""
     encoded = encode_lines(basket_lines(spark, tables_dir))

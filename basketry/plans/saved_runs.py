@@ -8,6 +8,7 @@ part files of a level form one level.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,17 @@ from basketry.operators.counting import itemset_support
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.numbering import number_rows
 from basketry.operators.rules import RULE_COLUMNS, association_rules, rule_candidates, rule_confidence
-from basketry.session import materialize, work_path
+from basketry.session import check_output, materialize, work_path
 from basketry.sources.saved_levels import BASKETS, ITEMSETS, load_saved_levels, quarantine_saved_levels
-from basketry.sources.sinks import counted_set_text, write_table
+from basketry.sources.sinks import UNSAFE_LABEL, counted_set_text, with_rule_lines, write_table
 from basketry.sources.tables import read_table
 
 MIN_COUNT = 10
 MIN_CONFIDENCE = 0.5
 MAX_LENGTH = 15
 RUN = ["run_id"]
+# Small jobs that write the rules of one run each run side by side.
+RUNS_AT_ONCE = 6
 
 
 def run_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,3 +208,79 @@ def rules_from_saved_baskets(
     """Mine every run from its level-2 baskets and derive its rules; N is unknown."""
     sets = materialize(itemsets_from_saved_baskets(spark, tables_dir, min_count))
     return association_rules(sets, None, min_confidence, "items", RUN).select("run_id", *RULE_COLUMNS)
+
+
+def labelled_rules_text(
+    spark: SparkSession, tables_dir: str, out: str | None = None, mode: str = "error",
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Write each run's rules as labelled text under ``OUT/<run_id>/Association_Rules``.
+
+    Only runs are written whose labels cover every id of their rules and can stand in a
+    text line (no comma, tab or line end).  With ``mode='overwrite'`` the folders of the
+    runs written now are replaced.  Returns the rules with their ids and lines.
+    """
+    out = (out or work_path(spark, "run-rules")).rstrip("/")
+    check_output(spark, out, mode)
+    rules = materialize(_scored(_levels_of(spark, tables_dir)).where(F.col("confidence") >= F.lit(float(min_confidence))))
+    labels = read_table(spark, tables_dir, "run_labels").select("run_id", F.col("item_id").alias("_id"), "item")
+    ids = rules.select(
+        "run_id", "antecedent", "consequent", "confidence",
+        F.posexplode(F.concat("antecedent", F.array("consequent"))).alias("_pos", "_id"),
+    )
+    named = ids.join(labels, ["run_id", "_id"], "left").groupBy("run_id", "antecedent", "consequent", "confidence").agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "item")))["item"].alias("labels")
+    )
+    named = materialize(named)
+    unwritable = F.exists("labels", lambda x: x.isNull() | x.rlike(UNSAFE_LABEL))
+    known = named.join(named.where(unwritable).select("run_id").distinct(), "run_id", "left_anti")
+    texts = with_rule_lines(
+        known.select(
+            "run_id",
+            F.struct("antecedent", "consequent").alias("ids"),
+            F.slice("labels", F.lit(1), F.size("antecedent")).alias("antecedent"),
+            F.element_at("labels", -1).alias("consequent"),
+            "confidence",
+        )
+    )
+    # Partitioned by run, so that the job of one run reads its own lines only.
+    stored = work_path(spark, "run-rule-lines")
+    texts.select("run_id", "ids.*", "line").write.partitionBy("run_id").parquet(stored)
+    lines = spark.read.schema("antecedent array<int>, consequent int, line string, run_id string").parquet(stored)
+
+    def write(run_id: str) -> None:
+        own = lines.where(F.col("run_id") == run_id).select("line")
+        own.write.mode("overwrite" if mode == "overwrite" else "error").text(f"{out}/{run_id}/Association_Rules")
+
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        list(pool.map(write, [row["run_id"] for row in lines.select("run_id").distinct().collect()]))
+    return lines.select("run_id", "antecedent", "consequent", "line")
+
+
+def pooled_rules(spark: SparkSession, tables_dir: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules over all saved runs together, matched by label: (antecedent, consequent, runs, support, ...).
+
+    Supports add up over the runs.  A run that did not save a set adds nothing to its
+    support but still adds its antecedent's, so confidences err only downwards.  Sets
+    with an id that has no label of its own in its run are left out.
+    """
+    labels = read_table(spark, tables_dir, "run_labels").groupBy("run_id", "item").agg(
+        F.min("item_id").alias("_id"), F.countDistinct("item_id").alias("_ids")
+    )
+    own = labels.where("_ids = 1").drop("_ids")
+    saved = saved_itemsets(_levels_of(spark, tables_dir)).groupBy("run_id", "items").agg(F.max("support").alias("support"))
+    ids = saved.select("run_id", F.col("items").alias("_set"), "support", F.explode("items").alias("_id"))
+    named = ids.join(own, ["run_id", "_id"]).groupBy("run_id", "_set", "support").agg(
+        F.sort_array(F.collect_list("item")).alias("items")
+    )
+    sets = materialize(named.where(F.size("items") == F.size("_set")).select("run_id", "items", "support"))
+    antecedents = sets.withColumnRenamed("items", "antecedent")
+    found = rule_candidates(sets, "items", RUN).join(antecedents.drop("support"), ["run_id", "antecedent"], "left_semi")
+    pooled = found.groupBy("antecedent", "consequent").agg(
+        F.count("*").alias("runs"), F.sum("support").alias("support")
+    )
+    held = antecedents.groupBy("antecedent").agg(F.sum("support").alias("antecedent_support")).where("antecedent_support > 0")
+    scored = pooled.join(held, "antecedent").withColumn("confidence", F.col("support") / F.col("antecedent_support"))
+    return scored.where(F.col("confidence") >= F.lit(float(min_confidence))).select(
+        "antecedent", "consequent", "runs", "support", "antecedent_support", "confidence"
+    )

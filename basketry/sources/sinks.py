@@ -41,11 +41,15 @@ def write_counted_sets(df: DataFrame, path: str, items: str = "items", count: st
         raise ValueError(f"unsupported format {fmt!r}")
 
 
+def with_rule_lines(rules: DataFrame) -> DataFrame:
+    """Add ``line``: ``{a,b} => c<TAB>confidence``, confidence in Java's shortest form."""
+    line = F.concat(F.col("rule"), F.lit("\t"), java_double_text(F.col("confidence")))
+    return format_rules(rules).withColumn("line", line).drop("rule")
+
+
 def rule_lines(rules: DataFrame) -> DataFrame:
-    """``{a,b} => c<TAB>confidence`` per rule, confidence in Java's shortest form."""
-    return format_rules(rules).select(
-        F.concat(F.col("rule"), F.lit("\t"), java_double_text(F.col("confidence"))).alias("line")
-    )
+    """The text line of every rule."""
+    return with_rule_lines(rules).select("line")
 
 
 def check_text_labels(rules: DataFrame) -> None:

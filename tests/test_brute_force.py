@@ -1,71 +1,23 @@
 """Jobs without reference SQL against a plain-Python Apriori over the same baskets."""
 
-import glob
 import itertools
 import math
 import os
 from collections import Counter
 
-import duckdb
 import pytest
+from plain_mining import all_sets, apriori, duck, rules
 
 from basketry.plans import basket_files, basket_files_sql, till_receipts, till_receipts_sql
 
 
-def _duck(tables_dir, query):
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
-        con.sql(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(query).fetchall()
-
-
-def apriori(baskets, threshold, max_length=15):
-    """Levels of (frequent sets, weighted baskets counted) by trimming and merging, in Python."""
-    current = Counter(tuple(sorted(set(b))) for b in baskets if b)
-    counts = Counter(i for b, w in current.items() for i in b for _ in range(w))
-    frequent = {(i,): c for i, c in counts.items() if c >= threshold}
-    levels = [(1, frequent, current)]
-    k = 1
-    while frequent and k < max_length:
-        keep = {i for s in frequent for i in s}
-        trimmed = Counter()
-        for b, w in current.items():
-            t = tuple(i for i in b if i in keep)
-            if len(t) >= k + 1:
-                trimmed[t] += w
-        current, k = trimmed, k + 1
-        counts = Counter()
-        for b, w in current.items():
-            for combo in itertools.combinations(b, k):
-                counts[combo] += w
-        frequent = {s: c for s, c in counts.items() if c >= threshold}
-        levels.append((k, frequent, current))
-    return levels
-
-
-def all_sets(levels):
-    return {s: c for _, sets, _ in levels for s, c in sets.items()}
-
-
-def rules(sets, n, min_confidence=0.5):
-    found = {}
-    for s, c in sets.items():
-        if len(s) == 1 and n is not None and c / n >= min_confidence:
-            found[((), s[0])] = (c, n)
-        for i in range(len(s)) if len(s) > 1 else []:
-            a = s[:i] + s[i + 1:]
-            if c / sets[a] >= min_confidence:
-                found[(a, s[i])] = (c, sets[a])
-    return found
-
-
 @pytest.fixture(scope="module")
 def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
 def test_level_profile(spark, tables):
-    canonical = [tuple(r[2]) for r in _duck(tables, basket_files_sql.CANONICAL_LINES_SQL)]
+    canonical = [tuple(r[2]) for r in duck(tables, basket_files_sql.CANONICAL_LINES_SQL)]
     levels = apriori(canonical, 10)
     expected = {(1, len(levels[0][1]), len(canonical), len(canonical), sum(len(b) for b in canonical))}
     for k, sets, current in levels[1:]:
@@ -76,7 +28,7 @@ def test_level_profile(spark, tables):
 
 
 def test_receipt_itemsets_and_rules(spark, tables):
-    baskets = [r[3] for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    baskets = [r[3] for r in duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
     n = len(baskets)
     sets = all_sets(apriori(baskets, math.ceil(n * 0.001)))
     got = {tuple(r["items"]): r["support"] for r in till_receipts.receipt_itemsets(spark, tables).collect()}
@@ -87,9 +39,9 @@ def test_receipt_itemsets_and_rules(spark, tables):
 
 
 def test_region_rules(spark, tables):
-    regions = dict(_duck(tables, "SELECT store_id, region FROM store_directory"))
+    regions = dict(duck(tables, "SELECT store_id, region FROM store_directory"))
     by_region = {}
-    for txn_id, store_id, _, items, _ in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL):
+    for txn_id, store_id, _, items, _ in duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL):
         by_region.setdefault(regions[store_id], []).append(items)
     expected = {}
     for region, baskets in by_region.items():
@@ -113,7 +65,7 @@ def multisets(copies, size):
 
 
 def test_itemsets_with_repeats_at_every_size(spark, tables):
-    lines = [r[2] for r in _duck(tables, basket_files_sql.ENCODED_LINES_SQL)]
+    lines = [r[2] for r in duck(tables, basket_files_sql.ENCODED_LINES_SQL)]
     threshold = math.ceil(len(lines) * 0.05)
     expected, frequent = {}, {(i,) for line in lines for i in line}
     for size in range(1, 16):
@@ -124,7 +76,7 @@ def test_itemsets_with_repeats_at_every_size(spark, tables):
                 counts[found] += choices
         frequent = {s: c for s, c in counts.items() if c >= threshold}
         expected |= frequent
-    labels = {item: i for item, i, *_ in _duck(tables, basket_files_sql.ITEM_DICTIONARY_SQL)}
+    labels = {item: i for item, i, *_ in duck(tables, basket_files_sql.ITEM_DICTIONARY_SQL)}
     got = {tuple(sorted(labels[i] for i in r["items"])): r["support"]
            for r in basket_files.itemsets_keep_repeats(spark, tables).collect()}
     assert max(map(len, got)) > 3
@@ -135,7 +87,7 @@ def test_card_history_itemsets(spark, tables):
     query = "WITH " + till_receipts_sql.CLEAN_LINES + """
     SELECT card_id, list(DISTINCT sku) FROM clean
     WHERE status = 'sale' AND sku IS NOT NULL AND card_id IS NOT NULL GROUP BY card_id"""
-    baskets = [r[1] for r in _duck(tables, query)]
+    baskets = [r[1] for r in duck(tables, query)]
     sets = all_sets(apriori(baskets, math.ceil(len(baskets) * 0.01), max_length=3))
     got = {tuple(r["items"]): r["support"] for r in till_receipts.card_history_itemsets(spark, tables).collect()}
     assert got == sets
@@ -145,15 +97,15 @@ def test_brand_itemsets(spark, tables):
     query = """
     SELECT t.txn_id, list(DISTINCT p.brand) FROM till_rows t JOIN product_catalog p USING (sku)
     WHERE t.status = 'sale' GROUP BY t.txn_id"""
-    baskets = [r[1] for r in _duck(tables, query)]
-    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
+    baskets = [r[1] for r in duck(tables, query)]
+    n = duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
     sets = all_sets(apriori(baskets, math.ceil(n * 0.005)))
     got = {tuple(r["items"]): r["support"] for r in till_receipts.brand_itemsets(spark, tables).collect()}
     assert got == sets
 
 
 def test_rule_recommendations(spark, tables):
-    receipts = [(r[0], set(r[3])) for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    receipts = [(r[0], set(r[3])) for r in duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
     sets = all_sets(apriori([items for _, items in receipts], math.ceil(len(receipts) * 0.001)))
     fired = [(set(a), c, sup / ant) for (a, c), (sup, ant) in rules(sets, None).items() if a]
     expected = {}
@@ -174,8 +126,8 @@ def test_department_rules(spark, tables):
     query = """
     SELECT t.txn_id, list(DISTINCT p.department) FROM till_rows t JOIN product_catalog p USING (sku)
     WHERE t.status = 'sale' GROUP BY t.txn_id"""
-    baskets = [r[1] for r in _duck(tables, query)]
-    n = _duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
+    baskets = [r[1] for r in duck(tables, query)]
+    n = duck(tables, "SELECT count(DISTINCT txn_id) FROM till_rows")[0][0]
     sets = all_sets(apriori(baskets, math.ceil(n * 0.01)))
     got = {(tuple(r["antecedent"]), r["consequent"]): (r["support"], r["antecedent_support"])
            for r in till_receipts.department_rules(spark, tables).collect()}
@@ -185,7 +137,7 @@ def test_department_rules(spark, tables):
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_approximate_supports_keep_their_bounds(spark, data_root, size):
     tables = os.path.join(data_root, size)
-    baskets = [r[3] for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    baskets = [r[3] for r in duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
     n = len(baskets)
     exact = Counter(sku for items in baskets for sku in items)
     got = {r["sku"]: r["support"] for r in till_receipts.approx_item_support(spark, tables).collect()}
@@ -199,7 +151,7 @@ def test_approximate_supports_keep_their_bounds(spark, data_root, size):
 
 
 def test_approximate_products_per_store_keep_their_bounds(spark, tables):
-    stores = {s: (d, r) for s, d, r in _duck(tables, """SELECT store_id, count(DISTINCT sku), count(DISTINCT txn_id)
+    stores = {s: (d, r) for s, d, r in duck(tables, """SELECT store_id, count(DISTINCT sku), count(DISTINCT txn_id)
         FROM till_rows WHERE status = 'sale' AND sku IS NOT NULL GROUP BY store_id""")}
     got = {r["store_id"]: (r["distinct_skus"], r["receipts"])
            for r in till_receipts.approx_distinct_items_per_store(spark, tables).collect()}
@@ -208,7 +160,7 @@ def test_approximate_products_per_store_keep_their_bounds(spark, tables):
 
 
 def test_rule_scores(spark, tables):
-    baskets = [r[3] for r in _duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
+    baskets = [r[3] for r in duck(tables, till_receipts_sql.RECEIPT_BASKETS_SQL)]
     n = len(baskets)
     sets = all_sets(apriori(baskets, math.ceil(n * 0.001)))
     mined = rules(sets, n)
@@ -230,7 +182,7 @@ def test_rule_scores(spark, tables):
 
 
 def test_rule_holdout(spark, tables):
-    receipts = [(str(r[2]) >= "2026-01-01", set(r[3])) for r in _duck(tables, f"""
+    receipts = [(str(r[2]) >= "2026-01-01", set(r[3])) for r in duck(tables, f"""
         SELECT txn_id, store_id, sold_on, items FROM ({till_receipts_sql.RECEIPT_BASKETS_SQL})""")]
     train = [items for later, items in receipts if not later]
     test = [items for later, items in receipts if later]
