@@ -9,7 +9,8 @@ allowed to fall below zero.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from basketry.llm.ragged import IS_SYMBOL, byte_slices, mix, split_words
+from basketry.llm.storage import saved
 
 WIDTH = 1 << 18
 MAX_POSITIVE = 4_000
-MAX_UNLABELLED = 12_000
 MAX_FEATURES = 1_000
-LEAST_CONTRAST = 5.0
-SHRINKAGE = 1e-4
+LEAST_CONTRAST = 4.0
+SHRINKAGE = 2e-4
+ROUNDING = 0.01
 
 
 def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,21 +51,37 @@ def word_buckets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, schema)
 
 
-def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """Keep one of the texts whose word sets have the same five minimum hashes, mostly copies.
+def _copy_marks(texts: np.ndarray, buckets: np.ndarray, n_texts: int) -> np.ndarray:
+    """A number per text that texts with the same five minimum hashes of their word sets, mostly copies, share.
 
-    Otherwise the chance words of a much copied text would look like signs of its class.
+    ``texts`` and ``buckets`` list the distinct buckets of each text, text by text.
     """
-    seeds = mix(np.arange(5, dtype=np.uint64))[:, None]
-    kept = {}
-    for text in texts:
-        smallest = mix(text.astype(np.uint64) ^ seeds).min(axis=1) if len(text) else seeds
-        kept.setdefault(smallest.tobytes(), text)
-    return list(kept.values())
+    marks = np.zeros(n_texts, np.uint64)
+    starts = np.flatnonzero(np.diff(texts, prepend=-1))
+    if len(starts):
+        for seed in mix(np.arange(5, dtype=np.uint64)):
+            smallest = np.minimum.reduceat(mix(buckets.astype(np.uint64) ^ seed), starts)
+            marks[texts[starts]] = mix(marks[texts[starts]] ^ smallest)
+    return marks.astype(np.int64)
+
+
+def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Keep the first of the texts, given as buckets, that are mostly copies of each other."""
+    numbers = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    marks = _copy_marks(numbers, np.concatenate([np.empty(0, np.int64), *texts]), len(texts))
+    return [texts[i] for i in np.sort(np.unique(marks, return_index=True)[1])]
+
+
+def as_features(positive: list[np.ndarray], chosen: np.ndarray) -> TextCounts:
+    """Texts given as buckets, reduced to the numbers of the ``chosen`` ones."""
+    column = np.full(WIDTH, -1)
+    column[chosen] = np.arange(len(chosen))
+    lists = [column[text][column[text] >= 0] for text in positive]
+    return TextCounts(np.concatenate(lists), np.array([len(x) for x in lists]), np.ones(len(lists)))
 
 
-def bucket_shares(documents: DataFrame) -> np.ndarray:
-    """The share of all documents that hold a word of each bucket."""
+def bucket_shares(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """The share of all documents that hold a word of each bucket, and the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(WIDTH + 1, np.int64)  # the last place counts the documents
@@ -77,79 +95,171 @@ def bucket_shares(documents: DataFrame) -> np.ndarray:
     counts = documents.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(WIDTH + 1)
     total[counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
-    return total[:-1] / max(total[-1], 1)
+    return total[:-1] / max(total[-1], 1), int(total[-1])
 
 
-def fit(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], shares: np.ndarray, prior: float, steps: int = 400,
-    least_contrast: float = LEAST_CONTRAST, shrinkage: float = SHRINKAGE,
+def telling_buckets(
+    positive: list[np.ndarray], shares: np.ndarray, n_documents: float, least_contrast: float = LEAST_CONTRAST
 ) -> np.ndarray:
-    """Weights of a linear classifier over buckets; the last one is the bias.
+    """The buckets that are more frequent in positive texts than in all text, clearest first.
 
-    Keeps the buckets that are more frequent in positive texts than in all text,
-    where ``shares`` gives their frequency, by ``least_contrast`` standard errors,
-    the clearest ``MAX_FEATURES`` of them, and runs Adam on the corrected risk.
-    Errors are those of a sample as large as ``unlabelled``.
+    ``shares`` gives their frequency in ``n_documents`` documents.  They must differ by
+    ``least_contrast`` standard errors; at most ``MAX_FEATURES`` are returned.
     """
-    weights = np.zeros(WIDTH + 1)
-    weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    if not positive or not unlabelled:
-        return weights
-    n_pos, n_unl = len(positive), len(unlabelled)
-    seen_pos = np.bincount(np.concatenate(positive), minlength=WIDTH)
-    seen_unl = shares * n_unl
-    both = (seen_pos + seen_unl + 1) / (n_pos + n_unl + 2)
-    contrast = (seen_pos / n_pos - seen_unl / n_unl) / np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_unl))
+    if not positive or not n_documents:
+        return np.empty(0, np.int64)
+    n_pos = len(positive)
+    seen = np.bincount(np.concatenate(positive), minlength=WIDTH)
+    both = (seen + shares * n_documents + 1) / (n_pos + n_documents + 2)
+    contrast = (seen / n_pos - shares) / np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_documents))
     chosen = np.argsort(-contrast, kind="stable")[:MAX_FEATURES]
-    chosen = chosen[contrast[chosen] >= least_contrast]
-    column = np.full(WIDTH, -1)
-    column[chosen] = np.arange(len(chosen))
+    return chosen[contrast[chosen] >= least_contrast]
+
+
+@dataclass
+class TextCounts:
+    """Texts as lists of feature numbers, one after the other, and how many texts have each list."""
+
+    features: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+    def loss(self, w: np.ndarray, toxic: bool = False) -> tuple[float, np.ndarray]:
+        """Summed logistic loss if all texts are clean (or toxic), and its slope by the weights, bias last."""
+        row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        score = np.bincount(row, w[self.features], len(self.sizes)) + w[-1]
+        sign = -1.0 if toxic else 1.0
+        up = sign * self.counts / (1 + np.exp(-np.clip(sign * score, -30, 30)))
+        slope = np.append(np.bincount(self.features, up[row], len(w) - 1), up.sum())
+        return float(self.counts @ np.logaddexp(0, sign * score)), slope
 
-    texts = [*positive, *unlabelled]
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    col = column[np.concatenate(texts)]
-    row, col = row[col >= 0], col[col >= 0]
-    is_pos = np.arange(len(texts)) < n_pos
-    w = np.zeros(len(chosen) + 1)
-    w[-1] = weights[-1]
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
-        score = np.bincount(row, w[col], len(texts)) + w[-1]
-        up = 1 / (1 + np.exp(-np.clip(score, -30, 30)))  # slope of the loss when the text counts as clean
-        clean_loss = np.logaddexp(0, score)
-        clean_risk = clean_loss[~is_pos].mean() - prior * clean_loss[is_pos].mean()
-        slope = np.where(is_pos, -prior * up / n_pos, up / n_unl)
-        if clean_risk >= 0:
-            slope = slope + np.where(is_pos, prior * (up - 1) / n_pos, 0)
+
+def fit(
+    positive: TextCounts, unlabelled_loss: Callable[[np.ndarray], tuple[float, np.ndarray]], n_features: int, prior: float,
+    shrinkage: float = SHRINKAGE, steps: int = 60,
+) -> np.ndarray:
+    """Weights of a linear classifier over features; the last one is the bias.
+
+    ``unlabelled_loss`` gives the mean loss of all unlabelled text taken as clean, and its
+    slope.  The corrected risk is minimised by a quasi-Newton method (L-BFGS), which asks
+    for it a few dozen times.  The risk on clean text cannot really be negative, so its size
+    counts whatever its sign, with the kink at zero rounded off by ``ROUNDING``.
+    """
+    total = positive.counts.sum()
+    decay = np.append(np.full(n_features, shrinkage), 0.0)
+
+    def risk(w: np.ndarray) -> tuple[float, np.ndarray]:
+        missed, missed_slope = positive.loss(w, toxic=True)
+        part, part_slope = positive.loss(w)
+        whole, slope = unlabelled_loss(w)
+        clean = whole - prior * part / total
+        size = np.hypot(clean, ROUNDING)
+        slope = prior * missed_slope / total + clean / size * (slope - prior * part_slope / total) + decay * w
+        return prior * missed / total + size + 0.5 * decay @ w**2, slope
+
+    w = np.zeros(n_features + 1)
+    w[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
+    value, slope = risk(w)
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, kept = slope.copy(), []
+        for moved, turned in reversed(pairs):
+            share = moved @ way / (moved @ turned)
+            kept.append(share)
+            way -= share * turned
+        if pairs:
+            moved, turned = pairs[-1]
+            way *= moved @ turned / (turned @ turned)
+        for (moved, turned), share in zip(pairs, reversed(kept)):
+            way += (share - turned @ way / (moved @ turned)) * moved
+        length = 1.0 if pairs else 1 / max(np.abs(way).max(), 1e-12)
+        while length > 1e-4:
+            new = w - length * way
+            new_value, new_slope = risk(new)
+            if new_value <= value - 1e-4 * length * (slope @ way):
+                break
+            length /= 4
         else:
-            slope = -slope
-        grad = np.append(np.bincount(col, slope[row], len(chosen)), slope.sum())
-        grad[:-1] += shrinkage * w[:-1]
-        first = 0.9 * first + 0.1 * grad
-        second = 0.999 * second + 0.001 * grad**2
-        w -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    weights[chosen] = w[:-1]
-    weights[-1] = w[-1]
-    return weights
+            break
+        if (new - w) @ (new_slope - slope) > 0:
+            pairs = [*pairs[-9:], (new - w, new_slope - slope)]
+        gain, w, value, slope = value - new_value, new, new_value, new_slope
+        if gain < 1e-7:
+            break
+    return w
+
+
+def feature_lists(documents: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """How many documents have each list of features (numbers of ``chosen`` buckets): (features, n).
+
+    Of documents with nearly the same words one counts, as otherwise the chance words of
+    a much copied text would look like signs of its class.
+    """
+    column = np.full(WIDTH, -1, np.int32)
+    column[chosen] = np.arange(len(chosen))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches):
+            texts, buckets = _buckets(batch.column("text"))
+            pairs = np.unique(texts * WIDTH + buckets)
+            texts, buckets = pairs // WIDTH, pairs % WIDTH
+            marks = _copy_marks(texts, buckets, batch.num_rows)
+            known = column[buckets] >= 0
+            ends = np.searchsorted(texts[known], np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(column[buckets[known]]))
+            yield pa.RecordBatch.from_arrays([pa.array(marks), lists], names=["copy", "features"])
+
+    found = documents.select("text").mapInArrow(find, "copy long, features array<int>")
+    single = found.groupBy("copy").agg(F.min("features").alias("features"))
+    return single.groupBy("features").agg(F.count("*").alias("n"))
+
+
+def _counted(batch: pa.RecordBatch | pa.Table) -> TextCounts:
+    lists = batch.column("features")
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return TextCounts(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), batch.column("n").to_numpy())
+
+
+def _mean_loss(lists: DataFrame, n: int) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    """The mean loss over a table of counted lists; each task returns one sum, whatever its number of rows."""
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(w) + 1)
+            for batch in batches:
+                value, slope = _counted(batch).loss(w)
+                total += np.append(slope, value)
+            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+        sums = lists.mapInArrow(add, "total array<double>").toArrow().column("total")
+        total = np.sum([x.values.to_numpy() for x in sums], axis=0) / n
+        return total[-1], total[:-1]
+
+    return loss
 
 
 def learn(documents: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
-    """Fit weights from ``documents`` and the doc_ids in ``toxic``, its confirmed toxic part.
+    """Weights per word bucket, bias last, from ``documents`` and the doc_ids in ``toxic``, its confirmed toxic part.
 
-    Word frequencies are those of all documents.  The weights are fitted to at most
-    ``MAX_POSITIVE`` toxic and ``MAX_UNLABELLED`` other texts, picked by a hash of
-    doc_id; ``prior`` is the share of toxic text in all text.
+    At most ``MAX_POSITIVE`` toxic texts, picked by a hash of doc_id, serve as examples.  Word
+    frequencies and the risk on unlabelled text cover all documents.  ``prior`` is the
+    share of toxic text in all text.  Without toxic texts or words that tell them, every text gets the prior.
     """
-    def picked(ids: DataFrame, most: int, kind: int) -> DataFrame:
-        return ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("_toxic", F.lit(kind))
-
-    wanted = picked(toxic, MAX_POSITIVE, 1).unionByName(picked(documents, MAX_UNLABELLED, 0))
-    texts = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("_toxic", "text")
-    rows = word_buckets(texts).toArrow()
-    lists = [np.asarray(x.values) for x in rows.column("buckets")]
-    kinds = rows.column("_toxic").to_pylist()
-    positive, unlabelled = (without_copies([x for x, k in zip(lists, kinds) if k == kind]) for kind in (1, 0))
-    return fit(positive, unlabelled, bucket_shares(documents), prior)
+    weights = np.zeros(WIDTH + 1)
+    weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
+    picked = toxic.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_POSITIVE)
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text")
+    positive = without_copies([np.asarray(x.values) for x in word_buckets(texts).toArrow().column("buckets")])
+    shares, n_documents = bucket_shares(documents)
+    chosen = telling_buckets(positive, shares, n_documents)
+    if not len(chosen):
+        return weights
+    lists = saved(feature_lists(documents, chosen), "toxicity-features").persist()
+    n = lists.agg(F.sum("n")).first()[0]
+    fitted = fit(as_features(positive, chosen), _mean_loss(lists, n), len(chosen), prior)
+    lists.unpersist()
+    weights[chosen], weights[-1] = fitted[:-1], fitted[-1]
+    return weights
 
 
 def _scores(column: pa.Array, table: np.ndarray) -> np.ndarray:

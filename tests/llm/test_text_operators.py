@@ -256,15 +256,33 @@ def test_equally_near_vectors_rank_by_id(spark):
         assert [r["vec_id"] for r in found if r["query_id"] == own] == [i for i in ids if i != own][:10]
 
 
-def test_word_frequencies_cover_all_documents(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "MAX_UNLABELLED", 50)
-    rows = [(i, f"plain words number{i} " + ("grumble" if i < 40 else "")) for i in range(2000)]
+def test_all_documents_count_as_unlabelled_text(spark):
+    # Made-up documents, two of them copies of others, one null and one empty.
+    own = [" ".join(f"own{i}x{j}" for j in range(30)) for i in range(2000)]
+    rows = [(i, f"plain {words} " + ("grumble grumble" if i < 40 else "")) for i, words in enumerate(own)]
+    rows += [(2000, rows[0][1]), (2001, rows[99][1]), (2002, None), (2003, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    seen = []
-    monkeypatch.setattr(toxicity, "fit", lambda positive, unlabelled, shares, prior: seen.append((len(unlabelled), shares)))
-    toxicity.learn(documents, documents.where("doc_id < 20"), 0.02)
-    buckets = toxicity._buckets(pa.array(["plain grumble"]))[1]
-    assert seen[0][0] <= 50 and seen[0][1][buckets].tolist() == [1.0, 0.02]
+    plain, grumble = (toxicity._buckets(pa.array([word]))[1][0] for word in ("plain", "grumble"))
+    shares, n_documents = toxicity.bucket_shares(documents)
+    assert n_documents == 2004 and shares[grumble] >= 41 / 2004
+    lists = toxicity.feature_lists(documents, np.array([grumble, plain]))
+    assert {tuple(sorted(r["features"])): r["n"] for r in lists.collect()} == {(0, 1): 40, (1,): 1960, (): 1}
+
+    counted = toxicity.as_features([np.array([grumble, plain])] * 40 + [np.array([plain])] * 1960 + [np.empty(0, int)],
+                                   np.array([grumble, plain]))
+    w = np.array([0.7, -0.2, 0.1])
+    loss, slope = toxicity._mean_loss(lists, 2001)(w)
+    whole, whole_slope = counted.loss(w)
+    assert loss == pytest.approx(whole / 2001) and slope == pytest.approx(whole_slope / 2001)
+    steps = np.eye(3) * 1e-6
+    assert whole_slope == pytest.approx([(counted.loss(w + d)[0] - counted.loss(w - d)[0]) / 2e-6 for d in steps], rel=1e-4)
+
+
+def test_toxicity_without_examples_gives_the_prior(spark):
+    documents = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    for texts in (documents, documents.limit(0)):
+        weights = toxicity.learn(texts, documents.limit(0), 0.1)
+        assert [r["score"] for r in toxicity.toxicity_scores(texts, weights).collect()] == pytest.approx([0.1] * texts.count())
 
 
 @pytest.mark.parametrize(("query", "label"), [(queries.document_toxicity, "toxic"), (queries.document_quality, "quality")])
