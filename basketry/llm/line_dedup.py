@@ -145,38 +145,40 @@ def repeated_line_bitmaps(documents: DataFrame, min_chars: int = 20, min_docs: i
     return per_document.mapInArrow(_pack, "doc_id long, version long, n_lines int, n_dropped int, keep binary")
 
 
-def with_kept_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def with_kept_lines(
+    documents: DataFrame, bitmaps: DataFrame, n_lines: str = "_n_lines", n_dropped: str = "_n_dropped"
+) -> DataFrame:
     """Apply ``bitmaps`` to ``documents``: all columns, with ``text`` reduced to its kept lines.
 
-    Two columns are added, _n_lines (before dropping) and _n_dropped.  Texts
-    that lose nothing, null ones too, stay as they are.
+    Two columns are added at the end under the names given: the lines before dropping and
+    the dropped ones.  Choose names that ``documents`` does not have.  Texts that lose
+    nothing, null ones too, stay as they are.
     """
-    maps = bitmaps.select(
-        F.col("doc_id").alias("_doc_id"),
-        F.col("version").alias("_version"),
-        F.col("keep").alias("_keep"),
-        F.col("n_dropped").alias("_dropped"),
+    names = documents.columns
+    # The columns get plain numbers while others are joined, so that no name can clash.
+    numbered = documents.toDF(*[f"c{i}" for i in range(len(names))])
+    doc_id, text = (f"c{names.index(name)}" for name in ("doc_id", "text"))
+    maps = bitmaps.select(F.col("doc_id").alias("of"), "version", "keep", "n_dropped")
+    same = F.col(doc_id).eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("version"))
+    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    joined = numbered.join(maps, same, "left").select(
+        *numbered.columns,
+        "keep",
+        F.coalesce(lines, F.lit(1)).alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = documents.join(maps, same, "left").select(
-        *[documents[c] for c in documents.columns],
-        "_keep",
-        (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("_n_lines"),
-        F.coalesce("_dropped", F.lit(0)).alias("_n_dropped"),
-    )
-    joined = joined.withColumn("_n_lines", F.coalesce("_n_lines", F.lit(1)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, keep in zip(batch.column("text"), batch.column("_keep").to_pylist()):
-                text = text.as_py()
+            for value, keep in zip(batch.column(text), batch.column("keep").to_pylist()):
+                value = value.as_py()
                 if keep is not None:
                     bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8))
-                    text = "\n".join(line for line, bit in zip(text.split("\n"), bits) if bit)
-                texts.append(text)
-            at = batch.schema.get_field_index("text")
-            batch = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
-            yield batch.drop_columns(["_keep"])
+                    value = "\n".join(line for line, bit in zip(value.split("\n"), bits) if bit)
+                texts.append(value)
+            at = batch.schema.get_field_index(text)
+            batch = batch.set_column(at, text, pa.array(texts, batch.schema.field(at).type))
+            yield batch.drop_columns(["keep"])
 
-    return joined.mapInArrow(cut, joined.drop("_keep").schema)
+    return joined.mapInArrow(cut, joined.drop("keep").schema).toDF(*names, n_lines, n_dropped)

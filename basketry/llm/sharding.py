@@ -18,7 +18,11 @@ MAP_SCHEMA = "version int, slot int, shard int"
 
 
 def in_slots(records: DataFrame, key: str = "doc_id", text: str = "text", n_slots: int = N_SLOTS) -> DataFrame:
-    """Add virtual_slot, by hash of ``key`` (of the text where the key is null), and size: UTF-8 bytes plus 8."""
+    """Add virtual_slot, by hash of ``key`` (of the text where the key is null), and size: UTF-8 bytes plus 8.
+
+    Columns of ``records`` with these two names are replaced.  Equal texts get slots of
+    their own keys, so copies spread over the shards.
+    """
     slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col(text), F.lit(""))), F.lit(n_slots))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
     return records.withColumns({"virtual_slot": slot.cast("int"), "size": size})

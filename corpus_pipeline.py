@@ -30,11 +30,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, toxicity_weights(docs, read_table(spark, sf_dir, "labels")))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that three or more documents share from all but one of them."""
-    kept = with_kept_lines(docs, repeated_line_bitmaps(docs))
+    before, dropped = (_unused(docs, name) for name in ("n_lines", "n_dropped"))
+    kept = with_kept_lines(docs, repeated_line_bitmaps(docs), before, dropped)
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("_n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        changed = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
         kept = kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)
 

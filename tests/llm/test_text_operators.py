@@ -291,3 +291,16 @@ def test_held_out_labels_are_predicted(spark, data_root, query, label):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     rows = query(spark, tables).where("held_out").join(labels, "doc_id").collect()
     assert len(rows) > 40 and sum(r["predicted"] == r[label] for r in rows) >= 0.93 * len(rows)
+
+
+def test_kept_lines_with_clashing_column_names(spark):
+    # Made-up documents that share a line and have columns named like those of the operator.
+    shared = "this line is shared by three documents"
+    others = ["_keep", "_n_lines", "_n_dropped", "_doc_id", "_version", "_dropped", "keep", "version", "of", "c0", "n_dropped"]
+    rows = [(i, f"own {i}\n{shared}", *[f"{name}{i}" for name in others]) for i in range(3)] + [(3, None, *others)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", *others])
+    bitmaps = line_dedup.repeated_line_bitmaps(documents)
+    kept = line_dedup.with_kept_lines(documents, bitmaps, "before", "dropped")
+    assert kept.columns == [*documents.columns, "before", "dropped"]
+    expected = [(i, f"own {i}" if i < 2 else text, *rest, 2, int(i < 2)) for i, text, *rest in rows[:3]] + [(*rows[3], 1, 0)]
+    assert sorted(map(tuple, kept.collect())) == expected
