@@ -1,10 +1,10 @@
 """How text filters interact: what each removes, repeats and costs in every order.
 
 Two of the filters depend on how many words a text has and how many of them are
-distinct.  They are decided on a sparse matrix of documents and words: the words of
-all documents get ids in one dictionary, and each shard holds some documents as
-compressed sparse rows over these ids.  A document's words are the sum of its row,
-its distinct words the number of entries.
+distinct.  They are decided on a sparse matrix of documents and words: each shard holds
+some documents as compressed sparse rows over word ids.  An id is a hash of the word, so
+all shards agree on it without exchanging their words.  A document's words are the sum
+of its row, its distinct words the number of entries.
 
 Documents that fail the same filters behave alike in every order, so after one pass
 the audit needs only their numbers.
@@ -17,21 +17,18 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from basketry.llm.ragged import byte_slices, split_words, text_bytes
-from basketry.llm.storage import saved
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
 MIN_DISTINCT_PERCENT = 50
 MAX_CAPITAL_PERCENT = 2
 SYMBOLS = b"#$%&*|"
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
 _MEASURES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
@@ -64,86 +61,41 @@ def _lists(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _word_ids(used: DataFrame) -> DataFrame:
-    """The ids of the words of every shard, as lists of ``places`` in its word list and their ``ids``.
-
-    ``used`` has shard, place and word.  Every task numbers the words of its part of the
-    dictionary in sorted order, so it keeps one word in memory and gives the same ids
-    when it runs again.
-    """
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, count = None, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            words = batch.column("word")
-            if not len(words):
-                continue
-            new = np.ones(len(words), np.int64)
-            new[0] = words[0].as_py() != last
-            new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-            ids = count + np.cumsum(new)
-            last, count = words[-1].as_py(), int(ids[-1])
-            shards = batch.column("of_shard").to_numpy()
-            order = np.argsort(shards, kind="stable")
-            held, starts = np.unique(shards[order], return_index=True)
-            ends = pa.array(np.append(starts, len(order)).astype(np.int32))
-            places = batch.column("place").to_numpy()
-            lists = [pa.ListArray.from_arrays(ends, pa.array(values[order])) for values in (places, ids)]
-            yield pa.RecordBatch.from_arrays([pa.array(held), *lists], names=["of_shard", "places", "ids"])
-
-    by_word = used.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(number, "of_shard long, places array<int>, ids array<long>")
-
-
 def term_matrix(documents: DataFrame, marks: Mapping[str, Callable[[pa.Array], np.ndarray]] | None = None) -> DataFrame:
     """The document-word matrix of ``text`` as shards of compressed sparse rows.
 
     One row per shard: ``documents`` holds the other columns of its documents in row
     order, ``starts`` the first entry of every row and the end of the last, ``columns``
-    and ``counts`` the word id and the occurrences of every entry.  Word ids are the same
-    in all shards, but not consecutive.  Null and empty texts are empty rows.  ``marks``
-    names more yes-or-no columns of the documents and the functions that find them for
-    a column of texts.
+    and ``counts`` the word id and the occurrences of every entry.  Word ids are 64-bit
+    hashes, the same in all shards.  Every word has an entry of its own, even if another
+    one should get the same id.  Null and empty texts are empty rows.  ``marks`` names
+    more yes-or-no columns of the documents and the functions that find them for a column
+    of texts.
     """
     marks = dict(marks or {})
     about = documents.drop("text").schema
     for name in marks:
         about = about.add(name, "boolean")
-    schema = StructType().add("documents", ArrayType(about)).add("words", "string")
-    for name in ("starts", "columns", "counts"):
-        schema = schema.add(name, "binary")
+    schema = StructType().add("documents", ArrayType(about))
+    for name, kind in (("starts", IntegerType()), ("columns", LongType()), ("counts", IntegerType())):
+        schema = schema.add(name, ArrayType(kind))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, limit=SHARD_BYTES):
             texts = batch.column("text")
             words = split_words(texts)
             codes, dictionary = words.encoded()
+            ids = np.zeros(len(dictionary), np.int64)
+            ids[codes] = words.hashes().view(np.int64)
             rest = batch.drop_columns(["text"])
             for name, find in marks.items():
                 rest = rest.append_column(name, pa.array(find(texts)))
-            matrix = _sparse_rows(words.texts(), codes, batch.num_rows, len(dictionary))
-            columns = [_lists(rest.to_struct_array()), pc.binary_join(_lists(dictionary), " ")]
-            columns += [pa.array([values.astype(np.int32).tobytes()]) for values in matrix]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    found = documents.mapInArrow(encode, schema).withColumn("shard", F.monotonically_increasing_id())
-    local = saved(found, "local-matrix", compression="zstd")
-    word_lists = local.where("words != ''").select(F.col("shard").alias("of_shard"), F.split("words", " ").alias("words"))
-    used = word_lists.select("of_shard", F.posexplode("words").alias("place", "word"))
-
-    def translate(shard: pa.Table, words: pa.Table) -> pa.Table:
-        starts, columns, counts = (np.frombuffer(shard.column(c)[0].as_py(), np.int32) for c in ("starts", "columns", "counts"))
-        places, ids = (words.column(c).combine_chunks().flatten().to_numpy() for c in ("places", "ids"))
-        word_ids = np.zeros(len(ids), np.int64)
-        word_ids[places] = ids
-        lists = [_lists(pa.array(values)) for values in (starts, word_ids[columns], counts)]
-        return pa.Table.from_arrays([shard.column("documents"), *lists], names=matrix.names)
-
-    matrix = StructType([local.schema["documents"]])
-    for name, kind in (("starts", IntegerType()), ("columns", LongType()), ("counts", IntegerType())):
-        matrix = matrix.add(name, ArrayType(kind))
-    shards = local.drop("words").groupBy("shard")
-    return shards.cogroup(_word_ids(used).groupBy("of_shard")).applyInArrow(translate, matrix)
+            starts, columns, counts = _sparse_rows(words.texts(), codes, batch.num_rows, len(dictionary))
+            matrix = (starts.astype(np.int32), ids[columns], counts.astype(np.int32))
+            lists = [_lists(rest.to_struct_array()), *(_lists(pa.array(values)) for values in matrix)]
+            yield pa.RecordBatch.from_arrays(lists, names=schema.names)
+
+    return documents.mapInArrow(encode, schema)
 
 
 def with_word_counts(matrix: DataFrame) -> DataFrame:

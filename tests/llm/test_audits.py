@@ -143,6 +143,12 @@ def test_word_ids_are_shared_by_all_shards(documents, rows):
     assert sorted(totals.values()) == sorted(words.values())
 
 
+def test_words_are_not_shuffled_for_their_ids(documents, capsys):
+    filter_audit.term_matrix(documents.select("doc_id", "text").coalesce(1)).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "CoGroup" not in plan and "hashpartitioning" not in plan
+
+
 def _compared(documents):
     found = source_divergence.source_divergence(documents).collect()
     assert len({tuple(r)[:4] for r in found}) == len(found)
