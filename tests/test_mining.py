@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import basket_count
 from basketry.operators.candidates import candidate_join, candidate_prune, count_candidates, pair_bucket_counts
 from basketry.operators.counting import filter_min_support, k_subsets, relative_threshold
-from basketry.operators.growth import grow_itemsets
+from basketry.operators.growth import grow_itemsets, grown_sets
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rules import association_rules, empty_antecedent_rules
 from basketry.plans.basket_files import encode_lines, mine_lines
@@ -205,3 +207,15 @@ def test_thresholds_and_counts_may_come_from_a_single_row(spark):
     assert {tuple(r["items"]) for r in filter_min_support(found, n, 0.6).collect()} == {("a",)}
     rules = empty_antecedent_rules(found, n).collect()
     assert {r["consequent"]: r["confidence"] for r in rules} == {"a": 0.75, "b": 0.5}
+
+
+def test_conditional_baskets_are_made_one_item_at_a_time():
+    """3,000 made-up baskets of the same 60 items: all conditional baskets together take over 80 MB."""
+    baskets, length = 3000, 60
+    items, sizes = np.tile(np.arange(length), baskets), np.full(baskets, length)
+    tracemalloc.start()
+    found = sum(len(last) for _, last, _ in grown_sets(items, sizes, np.ones(baskets, np.int64), baskets, 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == length + length * (length - 1) // 2
+    assert peak < 40 << 20
