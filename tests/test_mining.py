@@ -6,15 +6,17 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from basketry.operators.baskets import basket_count
 from basketry.operators.candidates import candidate_join, candidate_prune, count_candidates, pair_bucket_counts
 from basketry.operators.counting import filter_min_support, k_subsets, relative_threshold
-from basketry.operators.growth import grow_itemsets, grown_sets
+from basketry.operators.growth import _grow, grow_itemsets, grown_sets
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rules import association_rules, empty_antecedent_rules
 from basketry.plans.basket_files import encode_lines, mine_lines
@@ -219,3 +221,13 @@ def test_conditional_baskets_are_made_one_item_at_a_time():
     tracemalloc.stop()
     assert found == length + length * (length - 1) // 2
     assert peak < 40 << 20
+
+
+def test_found_sets_are_handed_on_in_pieces():
+    """One made-up basket of 17 items has 131,071 frequent sets, which need not be held at once."""
+    basket = pa.RecordBatch.from_pylist([{"threshold": 1, "weight": 1, "chosen": [99], "basket": list(range(17))}])
+    schema = StructType().add("items", ArrayType(LongType())).add("support", LongType())
+    pieces = list(_grow([], 20, schema)(iter([basket])))
+    assert sum(piece.num_rows for piece in pieces) == 2**17 - 1
+    assert len({tuple(items) for piece in pieces for items in piece.column("items").to_pylist()}) == 2**17 - 1
+    assert max(piece.num_rows for piece in pieces) < 60_000
