@@ -1,8 +1,14 @@
 """Streaming jobs on small made-up arrival files, restarts included."""
 
 import datetime as dt
+import os
 
-from basketry.streaming.supports import stream_daily_item_support, stream_item_support, stream_rules_refresh
+from basketry.streaming.supports import (
+    stream_basket_file_support,
+    stream_daily_item_support,
+    stream_item_support,
+    stream_rules_refresh,
+)
 
 SCHEMA = ("txn_id long, line_no int, store_id int, card_id long, sku string, label string, qty int, "
           "unit_price_cents int, status string, sold_at timestamp, loaded_at timestamp")
@@ -57,3 +63,14 @@ def test_refreshed_rules_follow_all_lines_and_survive_a_restart(spark, scratch):
     expected = {((), "a"): (6, 1.0), (("b",), "a"): (2, 1.0)}
     assert refreshed() == expected
     assert refreshed() == expected  # nothing new arrived
+
+
+def test_many_small_basket_files_share_a_micro_batch(spark, scratch):
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(source)
+    for n in range(25):
+        with open(f"{source}/{n}.csv", "w") as file:
+            file.write("tea,milk,tea\nmilk\n")
+    got = {r["item"]: (r["support"], r["lines_seen"]) for r in stream_basket_file_support(spark, source, out).collect()}
+    assert got == {"tea": (25, 50), "milk": (50, 50)}
+    assert [f for f in os.listdir(f"{out}/increments") if f.startswith("batch_id=")] == ["batch_id=0"]
