@@ -145,7 +145,9 @@ def resume_runs(lines: DataFrame, out: str, mode: str = "error", min_count: int
         "run_id", "k", F.lit(BASKETS).alias("kind"), counted_set_text("items", "weight").alias("value")
     )
     writer_mode = "overwrite" if mode == "overwrite" else "errorifexists"
-    itemset_lines.unionByName(basket_lines).write.mode(writer_mode).partitionBy("run_id", "k", "kind").text(f"{out}/runs")
+    # Without this every task would write a file into the folder of every run.
+    dealt = itemset_lines.unionByName(basket_lines).hint("rebalance", "run_id", "k", "kind")
+    dealt.write.mode(writer_mode).partitionBy("run_id", "k", "kind").text(f"{out}/runs")
     return found
 
 
