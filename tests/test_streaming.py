@@ -74,3 +74,14 @@ def test_many_small_basket_files_share_a_micro_batch(spark, scratch):
     got = {r["item"]: (r["support"], r["lines_seen"]) for r in stream_basket_file_support(spark, source, out).collect()}
     assert got == {"tea": (25, 50), "milk": (50, 50)}
     assert [f for f in os.listdir(f"{out}/increments") if f.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_stream_state_is_kept_on_disk(spark, scratch):
+    day = dt.datetime(2025, 5, 1, 12, 0)
+    frame = spark.createDataFrame([_line(1, 1, "a", "sale", day, day)], SCHEMA)
+    frame.write.parquet(f"{scratch}/in/batch=1")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert stream_item_support(spark, f"{scratch}/in", f"{scratch}/out", frame.schema).count() == 1
+    with open(f"{scratch}/out/checkpoint/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
