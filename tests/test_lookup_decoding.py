@@ -1,6 +1,9 @@
-"""Decoding id sets by position."""
+"""Decoding by position, and the stored results built on it."""
+
+import os
 
 from basketry.operators.dictionary import decode_short_sets
+from basketry.session import store
 
 
 def test_sets_are_decoded_without_a_shuffle(spark):
@@ -12,3 +15,11 @@ def test_sets_are_decoded_without_a_shuffle(spark):
         (5, ["a,b", "tea"]), (6, []), (7, ["tea", "", "a,b"]), (7, ["tea", "", "a,b"])
     ]
     assert "hashpartitioning" not in named._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_rows_are_compressed_columns(spark):
+    rules = spark.createDataFrame([(["tea"], "milk", 0.5), ([], "tea", 1.0)], "antecedent array<string>, c string, p double")
+    stored = store(rules, "test-rules")
+    assert stored.schema == rules.schema
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rules.collect()))
+    assert all(os.path.basename(f).endswith(".parquet") for f in stored.inputFiles())
