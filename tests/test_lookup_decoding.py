@@ -3,6 +3,7 @@
 import os
 
 from basketry.operators.dictionary import decode_short_sets
+from basketry.plans.basket_files import _labelled_rules
 from basketry.session import store
 
 
@@ -23,3 +24,21 @@ def test_stored_rows_are_compressed_columns(spark):
     assert stored.schema == rules.schema
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rules.collect()))
     assert all(os.path.basename(f).endswith(".parquet") for f in stored.inputFiles())
+
+
+def test_rules_are_labelled_without_a_shuffle(spark):
+    dictionary = spark.createDataFrame([(1, "tea"), (2, "milk, fresh"), (3, "oats")], "item_id long, item string")
+    rules = spark.createDataFrame(
+        [([1, 3], 2, 0.5), ([], 3, 1.0)], "antecedent array<long>, consequent long, confidence double"
+    )
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the dictionary were too large for a broadcast by default
+    try:
+        named = _labelled_rules(rules, dictionary, 3).select("antecedent", "consequent", "confidence")
+        plan = named._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, named.collect()))
+    finally:
+        spark.conf.set(limit, before)
+    assert got == [([], "oats", 1.0), (["tea", "oats"], "milk, fresh", 0.5)]
+    assert "Exchange hashpartitioning" not in plan
